@@ -85,7 +85,7 @@ def java_double_text(x: str | Column) -> Column:
 def round_half_even_2(x: str | Column) -> Column:
     """Round to two decimals half-to-even on the double's exact binary value
     (``2.675`` is stored below 2.675 and gives 2.67), as DecimalFormat does."""
-    return F.format_number(col(x), "###.##").try_cast("double")
+    return F.call_function("format_number", col(x), F.lit("###.##")).try_cast("double")
 
 
 def trimmed(s: str | Column) -> Column:
