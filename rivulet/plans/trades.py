@@ -272,3 +272,63 @@ def stock_performance_alerts(spark: SparkSession, base: str, tick_ms: int = 10_0
     return (spans.join(ticks, ["log_partition", "tick_no"])
                  .select("log_partition", "tick_time", "key",
                          "price_differential", "share_differential"))
+
+
+def stock_alerts_wall_clock(spark: SparkSession, base: str, tick_ms: int = 10_000,
+                            deadline_ms: int = 15 * 60_000, threshold: float = 0.02) -> DataFrame:
+    """Alerts on a wall-clock schedule that is cancelled after a deadline.
+
+    A replay stands in for the wall clock with each partition's arrival
+    clock: the running maximum of ``ts`` in ``seq`` order.  The schedule
+    starts at the partition's first arrival and fires every ``tick_ms``
+    whether or not records arrive.  The first record arriving
+    ``deadline_ms`` or more after the start cancels it, so ticks strictly
+    before that record are kept; without such a record the ticks run until
+    the partition's last arrival.  A record is visible to every tick at or
+    after its arrival.  Each tick lists the keys of the partition whose
+    latest differential (price or volume) is at or above ``threshold``.
+
+    Ticks lie on a fixed grid, so a tick's time follows from its number and
+    no tick table is built: each alerting record is expanded to the tick
+    numbers between its arrival and its key's next record (at most
+    ``deadline_ms / tick_ms`` per record), keeping the work proportional to
+    the output.
+    """
+    all_t = records(trades(spark, base, "seq", "key", "log_partition", "ts",
+                           "share_price", "number_shares"))
+    clocked = ordered_scan(all_t.withColumn("ts_ms", epoch_ms("ts")), ["log_partition"], "seq",
+                           running=[Running("clock", "max", "ts_ms")])
+    start = (all_t.groupBy("log_partition")
+                  .agg(F.min_by(epoch_ms("ts"), F.col("seq")).alias("start_ms")))
+    clocked = clocked.join(broadcast_if_small(start), "log_partition")
+    late = F.col("clock") - F.col("start_ms") >= deadline_ms
+    bounds = (clocked.groupBy("log_partition", "start_ms")
+                     .agg(F.min(F.when(late, F.col("clock"))).alias("cancel_ms"),
+                          F.max("clock").alias("last_ms")))
+    elapsed_cancel = F.col("cancel_ms") - F.col("start_ms")
+    total = F.when(F.col("cancel_ms").isNotNull(), F.ceil(elapsed_cancel / tick_ms) - 1) \
+             .otherwise(F.floor((F.col("last_ms") - F.col("start_ms")) / tick_ms))
+    bounds = bounds.select("log_partition", F.greatest(total, F.lit(0)).cast("bigint")
+                           .alias("total_ticks"))
+
+    keyed = clocked.where(F.col("key").isNotNull()).withColumn(
+        "volume", shares_or_zero().cast("double"))
+    diffs = moving_average_differentials(keyed.select(
+        "seq", "key", "log_partition", "ts", "share_price", "volume"))
+    first_tick = F.greatest(F.lit(1), F.ceil((F.col("clock") - F.col("start_ms")) / tick_ms))
+    marks = clocked.select("seq", "start_ms", first_tick.cast("bigint").alias("first_tick"))
+    d = diffs.join(marks, "seq")
+    d = ordered_scan(d, ["log_partition", "key"], "seq",
+                     neighbors=[Neighbor("_next", ["first_tick"], "next")])
+    d = d.join(broadcast_if_small(bounds), "log_partition")
+    last_tick = F.least(F.coalesce(F.col("_next.first_tick") - 1, F.col("total_ticks")),
+                        F.col("total_ticks"))
+    alert = (F.col("price_differential") >= threshold) | (F.col("share_differential") >= threshold)
+    spans = (d.where(alert & (last_tick >= F.col("first_tick")))
+              .select("log_partition", "key", "start_ms", "price_differential",
+                      "share_differential",
+                      F.explode(F.sequence(F.col("first_tick"), last_tick)).alias("tick_no")))
+    return spans.select("log_partition",
+                        F.timestamp_millis(F.col("start_ms") + F.col("tick_no") * tick_ms)
+                         .alias("tick_time"),
+                        "key", "price_differential", "share_differential")
