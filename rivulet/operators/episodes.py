@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.operators.scans import BLOCK_SPAN, Neighbor, Running, ordered_scan
+from rivulet.operators.scans import BLOCK_SPAN, Neighbor, Running, cut_lineage, ordered_scan
 
 EPISODE_COLUMNS = ["key", "start_seq", "reading_count", "reason", "start_time", "end_time",
                    "readings", "average_temp"]
@@ -41,9 +41,9 @@ def threshold_episodes(df: DataFrame, keys: Sequence[str], *, order: str = "seq"
     if timeout_ms is not None:
         base = ordered_scan(base, list(partition_cols), order, span=span,
                             running=[Running("_st", "max", ts_ms)])
-    base = ordered_scan(base, keys, order, span=span,
-                        neighbors=[Neighbor("_prev", ["_high", ts_ms], "prev"),
-                                   Neighbor("_next", [order], "next")])
+    base = cut_lineage(ordered_scan(base, keys, order, span=span,
+                                    neighbors=[Neighbor("_prev", ["_high", ts_ms], "prev"),
+                                               Neighbor("_next", [order], "next")]))
     prev_high = F.coalesce(F.col("_prev._high"), F.lit(False))
     if timeout_ms is not None:
         timed_out = prev_high & (F.col("_st") > F.col(f"_prev.{ts_ms}") + F.lit(timeout_ms))
@@ -52,9 +52,11 @@ def threshold_episodes(df: DataFrame, keys: Sequence[str], *, order: str = "seq"
     base = base.withColumn("_timeout_before", timed_out)
     cont = F.col("_high") & prev_high & ~F.col("_timeout_before")
     base = base.withColumn("_start", F.col("_high") & ~cont)
-    base = ordered_scan(base, keys, order, span=span,
-                        running=[Running("_run", "count", F.when(F.col("_start"), F.lit(1))),
-                                 Running("_highs", "count", F.when(F.col("_high"), F.lit(1)))])
+    # every output below reads these rows; they are written once
+    base = cut_lineage(ordered_scan(
+        base, keys, order, span=span,
+        running=[Running("_run", "count", F.when(F.col("_start"), F.lit(1))),
+                 Running("_highs", "count", F.when(F.col("_high"), F.lit(1)))]))
 
     reading = F.struct(F.col(order).alias("o"), F.col(value).alias("v"), F.col(ts_ms).alias("t"))
     runs = (base.where("_high")

@@ -172,3 +172,17 @@ def stream_time(df: DataFrame, partition_cols: Sequence[str], ts_ms: str = "ts_m
     when ``inclusive`` is false)."""
     return ordered_scan(df, partition_cols, order, dedupe=dedupe, span=span,
                         running=[Running(out, "max", ts_ms, inclusive)])
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and continue from the
+    written copy.
+
+    Each ordered scan reads its input twice (local windows and block totals)
+    and column pruning makes the two reads differ, so chained scans would
+    otherwise recompute, and re-read from the source, everything before them
+    once per branch.  The checkpoint is reliable: it lives in the shared
+    ``spark.checkpoint.dir``, so a lost executor costs a re-read, not a
+    recomputation.  The written copy keeps its partitioning.
+    """
+    return df.checkpoint(eager=True)

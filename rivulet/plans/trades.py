@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.columns import epoch_ms, utc_date_of_ts
 from rivulet.functions.layout import key_partition, reserved_partition
 from rivulet.operators.lookback import trailing_frames, with_position
-from rivulet.operators.scans import Neighbor, Running, ordered_scan
+from rivulet.operators.scans import Neighbor, Running, cut_lineage, ordered_scan
 from rivulet.operators.sizing import broadcast_if_small
 from rivulet.sources.tables import latest_per_key, read_table, records
 
@@ -174,7 +174,7 @@ def moving_average_differentials(t: DataFrame, lookback: int = 20) -> DataFrame:
     differential against the mean left by the records before it (1.0 when
     that mean is 0).  ``t`` holds one row per record with ``seq``, ``key``,
     ``share_price`` and ``volume``."""
-    pos = with_position(t, ["key"], "seq", "pos", dedupe=False)
+    pos = cut_lineage(with_position(t, ["key"], "seq", "pos", dedupe=False))
     n = lookback
     frames = {
         "_p_incl": (F.avg("share_price"), -(n - 1), 0),
@@ -233,20 +233,22 @@ def stock_performance_alerts(spark: SparkSession, base: str, tick_ms: int = 10_0
     """
     all_t = records(trades(spark, base, "seq", "key", "log_partition", "ts",
                            "share_price", "number_shares"))
-    # stream time and first time per partition, all records (null keys too)
-    st = ordered_scan(all_t.withColumn("ts_ms", epoch_ms("ts")), ["log_partition"], "seq",
-                      running=[Running("st", "max", "ts_ms")])
     firsts = (all_t.groupBy("log_partition")
                    .agg(F.min_by(epoch_ms("ts"), F.col("seq")).alias("first_ms")))
+    # stream time after each record and after the record before it, per
+    # partition over all records (null keys too); stream time is monotone,
+    # so a tick fires exactly when its interval index grows
+    st = ordered_scan(all_t.withColumn("ts_ms", epoch_ms("ts")), ["log_partition"], "seq",
+                      running=[Running("st", "max", "ts_ms"),
+                               Running("_st_prev", "max", "ts_ms", inclusive=False)])
     st = st.join(broadcast_if_small(firsts), "log_partition")
-    interval = F.floor((F.col("st") - F.col("first_ms")) / tick_ms)
-    # interval of the previous record's stream time: stream time is monotone,
-    # so a tick fires exactly when the interval index grows.
-    st = ordered_scan(st.withColumn("_iv", interval), ["log_partition"], "seq",
-                      running=[Running("_prev_iv", "max", "_iv", inclusive=False)])
-    is_tick = F.col("_prev_iv").isNull() | (F.col("_iv") > F.col("_prev_iv"))
+
+    def interval(c):
+        return F.floor((F.col(c) - F.col("first_ms")) / tick_ms)
+    is_tick = F.col("_st_prev").isNull() | (interval("st") > interval("_st_prev"))
     st = ordered_scan(st.withColumn("is_tick", is_tick), ["log_partition"], "seq",
                       running=[Running("ticks_upto", "count", F.when(F.col("is_tick"), F.lit(1)))])
+    st = cut_lineage(st)
     ticks = (st.where("is_tick")
                .select("log_partition", F.col("ticks_upto").alias("tick_no"),
                        F.timestamp_millis(F.col("st")).alias("tick_time")))
@@ -258,7 +260,7 @@ def stock_performance_alerts(spark: SparkSession, base: str, tick_ms: int = 10_0
         "seq", "key", "log_partition", "ts", "share_price", "volume"))
     # first tick at or after the record, last tick before the key's next record
     marks = st.select("seq", "ticks_upto", F.col("is_tick").cast("int").alias("_it"))
-    d = diffs.join(marks, "seq")
+    d = cut_lineage(diffs.join(marks, "seq"))
     d = d.withColumn("first_tick", F.col("ticks_upto") - F.col("_it") + 1)
     d = d.withColumn("_before_me", F.col("ticks_upto") - F.col("_it"))
     d = ordered_scan(d, ["log_partition", "key"], "seq",
@@ -300,7 +302,7 @@ def stock_alerts_wall_clock(spark: SparkSession, base: str, tick_ms: int = 10_00
                            running=[Running("clock", "max", "ts_ms")])
     start = (all_t.groupBy("log_partition")
                   .agg(F.min_by(epoch_ms("ts"), F.col("seq")).alias("start_ms")))
-    clocked = clocked.join(broadcast_if_small(start), "log_partition")
+    clocked = cut_lineage(clocked.join(broadcast_if_small(start), "log_partition"))
     late = F.col("clock") - F.col("start_ms") >= deadline_ms
     bounds = (clocked.groupBy("log_partition", "start_ms")
                      .agg(F.min(F.when(late, F.col("clock"))).alias("cancel_ms"),
@@ -317,7 +319,7 @@ def stock_alerts_wall_clock(spark: SparkSession, base: str, tick_ms: int = 10_00
         "seq", "key", "log_partition", "ts", "share_price", "volume"))
     first_tick = F.greatest(F.lit(1), F.ceil((F.col("clock") - F.col("start_ms")) / tick_ms))
     marks = clocked.select("seq", "start_ms", first_tick.cast("bigint").alias("first_tick"))
-    d = diffs.join(marks, "seq")
+    d = cut_lineage(diffs.join(marks, "seq"))
     d = ordered_scan(d, ["log_partition", "key"], "seq",
                      neighbors=[Neighbor("_next", ["first_tick"], "next")])
     d = d.join(broadcast_if_small(bounds), "log_partition")
