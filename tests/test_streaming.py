@@ -8,7 +8,7 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
-from rivulet.plans import loans, members, retail, trades
+from rivulet.plans import loans, members, retail, sensors, trades
 from rivulet.streaming import jobs
 from rivulet.streaming.sinks import read_batches
 from rivulet.streaming.state import rollup_lookup
@@ -88,3 +88,14 @@ def test_loan_rollup_state_lookup(spark, odd, work):
     decided = spark.read.parquet(f"{work}/job/decisions")
     assert_same_rows(rows_of(decided.select("seq", "customer_id", "ratio", "approved", "route")),
                      rows_of(loans.loan_application_decisions(spark, odd)))
+
+
+def test_episode_stream_matches_batch_and_resumes_open_runs(spark, odd, work):
+    src = f"{work}/in"
+    split_table(odd, "sensor_readings", src, 6, first=2)
+    jobs.episode_stream(spark, src, f"{work}/job", max_files=1)
+    split_table(odd, "sensor_readings", src, 6)
+    out = jobs.episode_stream(spark, src, f"{work}/job", max_files=2)
+    want = sensors.sensor_threshold_episodes(spark, odd)
+    got = spark.read.parquet(out).select(*want.columns)
+    assert_same_rows(rows_of(got), rows_of(want))
