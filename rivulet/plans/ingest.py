@@ -130,9 +130,9 @@ def activity_push_updates(spark: SparkSession, base: str, above: int = 1000) ->
 def activity_pull_lookup(spark: SparkSession, base: str) -> DataFrame:
     """Current leaders rows for one last name: that of the earliest record."""
     a = user_activity(spark, base)
-    wanted = a.agg(F.min_by("last_name", "seq").alias("_wanted"))
-    return (leaders(a).crossJoin(F.broadcast(wanted))
-                      .where(F.col("last_name") == F.col("_wanted"))
+    # the requested name is one value: a scalar subquery, not a join
+    wanted = a.agg(F.min_by("last_name", "seq")).scalar()
+    return (leaders(a).where(F.col("last_name") == wanted)
                       .select("first_name", "last_name", "activity", "total_steps"))
 
 

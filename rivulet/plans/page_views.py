@@ -95,11 +95,10 @@ def page_view_session_url_counts(spark: SparkSession, base: str) -> DataFrame:
 def page_view_sessions_on_close(spark: SparkSession, base: str,
                                 gap_ms: int = 120 * SECOND_MS) -> DataFrame:
     """Per-session URL counts, only for sessions closed by the final stream time."""
-    final = page_views(spark, base).agg(F.max(epoch_ms("ts")).alias("_final"))
+    # the final stream time is one value: a scalar subquery, not a join
+    final = page_views(spark, base).agg(F.max(epoch_ms("ts"))).scalar()
     rows = session_url_counts(spark, base, gap_ms)
-    return (rows.crossJoin(F.broadcast(final))
-                .where(F.col("session_end") + F.lit(gap_ms) < F.col("_final"))
-                .drop("_final"))
+    return rows.where(F.col("session_end") + F.lit(gap_ms) < final)
 
 
 def page_view_sliding_count(spark: SparkSession, base: str, size_ms: int = 30 * SECOND_MS,
