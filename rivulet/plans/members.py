@@ -35,7 +35,7 @@ def member_table_snapshot(spark: SparkSession, base: str) -> DataFrame:
 
 def member_version_history(spark: SparkSession, base: str) -> DataFrame:
     """Every member version with its validity interval in event time."""
-    c = records(member_changes(spark, base)).where(F.col("member_id").isNotNull())
+    c = records(member_changes(spark, base).where(F.col("member_id").isNotNull()))
     c = c.withColumn("ts_ms", epoch_ms("ts"))
     n = next_in_time(c, ["member_id"], "ts_ms", "seq", ["ts"], "next")
     return (n.where(~F.col("deleted"))
@@ -64,7 +64,7 @@ def filtered_table_changelog(changes: DataFrame, letter: str = "g") -> DataFrame
 
 def member_mapped_changelog(spark: SparkSession, base: str) -> DataFrame:
     """Each member update mapped to a display name; tombstones pass through."""
-    c = records(member_changes(spark, base)).where(F.col("member_id").isNotNull())
+    c = records(member_changes(spark, base).where(F.col("member_id").isNotNull()))
     name = F.concat(F.upper(trimmed(null_as_empty("first_name"))), F.lit(" "),
                     F.upper(trimmed(null_as_empty("last_name"))))
     return c.select("seq", "member_id", "deleted",

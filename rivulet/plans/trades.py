@@ -111,7 +111,7 @@ def trade_reserved_partition_layout(spark: SparkSession, base: str,
 
 def unplaced_trades(spark: SparkSession, base: str) -> DataFrame:
     """Records the reserved layout cannot place (null key)."""
-    return records(trades(spark, base, "seq", "key", "ts")).where(F.col("key").isNull())
+    return records(trades(spark, base, "seq", "key", "ts").where(F.col("key").isNull()))
 
 
 def trade_key_repartition(spark: SparkSession, base: str, partitions: int = 10) -> DataFrame:
@@ -202,7 +202,7 @@ def moving_average_differentials(t: DataFrame, lookback: int = 20) -> DataFrame:
 
 def _differential_input(spark: SparkSession, base: str) -> DataFrame:
     t = trades(spark, base, "seq", "key", "log_partition", "ts", "share_price", "number_shares")
-    return (records(t).where(F.col("key").isNotNull())
+    return (records(t.where(F.col("key").isNotNull()))
                       .withColumn("volume", shares_or_zero().cast("double")))
 
 

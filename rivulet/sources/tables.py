@@ -29,7 +29,9 @@ def records(df: DataFrame, order: str = "seq") -> DataFrame:
     """One row per record: copies delivered twice share ``order``.
 
     A hash aggregate on the arrival number; ``seq`` is unique per record so
-    the shuffle is free of skew whatever the key distribution.
+    the shuffle is free of skew whatever the key distribution.  Copies are
+    equal in every column, so row filters may be applied before this step,
+    where they reach the Parquet scan and shrink the shuffle.
     """
     return df.dropDuplicates([order])
 
