@@ -59,17 +59,19 @@ def threshold_episodes(df: DataFrame, keys: Sequence[str], *, order: str = "seq"
                  Running("_highs", "count", F.when(F.col("_high"), F.lit(1)))]))
 
     reading = F.struct(F.col(order).alias("o"), F.col(value).alias("v"), F.col(ts_ms).alias("t"))
-    runs = (base.where("_high")
-                .groupBy(*keys, "_run")
-                .agg(F.min("_highs").alias("_first_high"),
-                     F.count(F.lit(1)).alias("_n"),
-                     F.sort_array(F.collect_list(reading)).alias("_list")))
+    highs = base.where("_high")
+    # one row per run; the reading list is attached only to emitted rows, so
+    # no intermediate row carries a run's list before the fifth-row filter
+    runs = (highs.groupBy(*keys, "_run")
+                 .agg(F.min("_highs").alias("_first_high"), F.count(F.lit(1)).alias("_n")))
+    lists = (highs.groupBy(*keys, "_run")
+                  .agg(F.sort_array(F.collect_list(reading)).alias("_list")))
 
     # k-th reading of a run hits a multiple of ``every``
-    fifth = (base.where("_high").join(runs, [*keys, "_run"])
-                 .withColumn("_k", F.col("_highs") - F.col("_first_high") + 1)
-                 .where(F.col("_k") % every == 0)
-                 .select(*keys, "_run", "_k", F.lit("fifth").alias("reason"), "_list"))
+    fifth = (highs.select(*keys, "_run", "_highs").join(runs, [*keys, "_run"])
+                  .withColumn("_k", F.col("_highs") - F.col("_first_high") + 1)
+                  .where(F.col("_k") % every == 0)
+                  .select(*keys, "_run", "_k", F.lit("fifth").alias("reason")))
     # a low reading right after an open episode closes it
     closing = (base.where(~F.col("_high") & prev_high & ~F.col("_timeout_before"))
                    .select(*keys, "_run", F.lit("closed").alias("reason")))
@@ -92,9 +94,9 @@ def threshold_episodes(df: DataFrame, keys: Sequence[str], *, order: str = "seq"
     for e in ended[1:]:
         whole = whole.unionByName(e)
     whole = (whole.join(runs, [*keys, "_run"])
-                  .select(*keys, "_run", F.col("_n").alias("_k"), "reason", "_list"))
+                  .select(*keys, "_run", F.col("_n").alias("_k"), "reason"))
 
-    emitted = fifth.unionByName(whole)
+    emitted = fifth.unionByName(whole).join(lists, [*keys, "_run"])
     part = F.slice(F.col("_list"), 1, F.col("_k"))
     total = F.aggregate(part, F.lit(0.0), lambda acc, x: acc + x["v"])
     key_col = "key" if "key" in keys else keys[-1]
