@@ -80,3 +80,67 @@ def sliding_window_members(df: DataFrame, keys: Sequence[str], ts_ms: str, size_
     joined = windows.join(members, [*keys, "_wb"])
     return (joined.where((F.col(ts_ms) >= F.col("window_start")) & (F.col(ts_ms) <= F.col("window_end")))
                   .drop("_wb"))
+
+
+# Order units per millisecond in the time-ordered scans below: records sort
+# before the queries made at the same millisecond.
+_UNITS = 2
+# Order units per block of a time-ordered scan (about 30 s of one key's data).
+TIME_SPAN = 1 << 16
+
+
+def prefix_counts(records: DataFrame, queries: DataFrame, keys: Sequence[str], ts_ms: str,
+                  at: str, out: str = "_count", span: int = TIME_SPAN) -> DataFrame:
+    """Add ``out`` to every query row: the number of ``records`` of the same
+    key with ``ts_ms`` at or before the query's time ``at``.
+
+    Records (weight 1) and queries (weight 0) meet in one running sum per
+    key over time, computed by the blocked ordered scan, so the work is
+    linear in records plus queries whatever a key's density.
+    """
+    from rivulet.operators.scans import Running, ordered_scan
+
+    keys = list(keys)
+    qcols = [c for c in queries.columns if c not in keys]
+    rec = records.select(*keys, (F.col(ts_ms) * _UNITS).alias("_o"), F.lit(1).alias("_w"),
+                         F.lit(None).cast("struct<" + ",".join(
+                             f"{f.name}:{f.dataType.simpleString()}"
+                             for f in queries.select(*qcols).schema) + ">").alias("_q"))
+    qry = queries.select(*keys, (F.col(at) * _UNITS + 1).alias("_o"), F.lit(0).alias("_w"),
+                         F.struct(*qcols).alias("_q"))
+    scanned = ordered_scan(rec.unionByName(qry), keys, "_o", span=span,
+                           running=[Running(out, "sum", "_w")])
+    return scanned.where(F.col("_w") == 0).select(*keys, "_q.*", F.col(out).cast("bigint").alias(out))
+
+
+def record_windows(df: DataFrame, keys: Sequence[str], ts_ms: str, size_ms: int) -> DataFrame:
+    """The distinct data-defined sliding windows of each key: every record
+    time t gives ``[t - size, t]`` and ``[t + 1, t + 1 + size]``."""
+    keys = list(keys)
+    t = F.col(ts_ms)
+    return (df.select(*keys, F.explode(F.array(
+                F.struct((t - size_ms).alias("s"), t.alias("e")),
+                F.struct((t + 1).alias("s"), (t + 1 + size_ms).alias("e")))).alias("w"))
+              .select(*keys, F.col("w.s").alias("window_start"), F.col("w.e").alias("window_end"))
+              .dropDuplicates([*keys, "window_start", "window_end"]))
+
+
+def sliding_window_counts(df: DataFrame, keys: Sequence[str], ts_ms: str, size_ms: int,
+                          out: str = "view_count") -> DataFrame:
+    """Records per data-defined sliding window (see ``record_windows``),
+    windows holding no record left out.
+
+    A window's count is the key's running record count at its end minus
+    that just before its start; both come from ``prefix_counts``, so no
+    window is ever paired with the records inside it.
+    """
+    keys = list(keys)
+    w = record_windows(df, keys, ts_ms, size_ms)
+    ends = w.select(*keys, "window_start", "window_end", F.col("window_end").alias("_at"),
+                    F.lit(1).alias("_sign"))
+    starts = w.select(*keys, "window_start", "window_end",
+                      (F.col("window_start") - 1).alias("_at"), F.lit(-1).alias("_sign"))
+    counted = prefix_counts(df.select(*keys, ts_ms), ends.unionByName(starts), keys, ts_ms, "_at")
+    return (counted.groupBy(*keys, "window_start", "window_end")
+                   .agg(F.sum(F.col("_sign") * F.col("_count")).alias(out))
+                   .where(F.col(out) > 0))

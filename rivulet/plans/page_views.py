@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.columns import epoch_ms, utc_date_of_ts
 from rivulet.operators.scans import Running, ordered_scan, stream_time
-from rivulet.operators.sessions import gap_sessions, sliding_window_members
+from rivulet.operators.sessions import gap_sessions, sliding_window_counts, sliding_window_members
 from rivulet.sources.tables import read_table, records
 
 SECOND_MS = 1_000
@@ -105,9 +105,7 @@ def page_view_sliding_count(spark: SparkSession, base: str, size_ms: int = 30 *
                             grace_ms: int = SECOND_MS) -> DataFrame:
     """Views per user over data-defined 30 s sliding windows, 1 s of grace."""
     kept = _kept(spark, base, size_ms + grace_ms, False)
-    members = sliding_window_members(kept, ["key"], "ts_ms", size_ms)
-    return (members.groupBy("key", "window_start", "window_end")
-                   .agg(F.count(F.lit(1)).alias("view_count")))
+    return sliding_window_counts(kept, ["key"], "ts_ms", size_ms)
 
 
 def page_view_sliding_url_counts(spark: SparkSession, base: str,
