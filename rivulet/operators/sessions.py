@@ -51,37 +51,6 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], ts_ms: str, gap_ms: int, *,
              .drop("_tb", "_prev_local", "_prev_bucket", "_is_start", "_local", "_carry"))
 
 
-def sliding_window_members(df: DataFrame, keys: Sequence[str], ts_ms: str, size_ms: int,
-                           cols: Sequence[str] = ()) -> DataFrame:
-    """One row per data-defined sliding window and record inside it.
-
-    Each record time t of a key defines the windows ``[t - size, t]`` and
-    ``[t + 1, t + 1 + size]`` (both ends inclusive).  A window is kept when
-    it holds at least one record of the key; equal windows defined by
-    several records are one window.
-
-    Windows and records meet in an equi-join on ``(key, time bucket)`` with
-    buckets one window wide, so each window is compared only with the
-    records of at most two buckets, never with all of its key's records.
-    """
-    keys = list(keys)
-    width = size_ms + 1
-    t = F.col(ts_ms)
-    windows = (df.select(*keys, F.explode(F.array(
-                   F.struct((t - size_ms).alias("s"), t.alias("e")),
-                   F.struct((t + 1).alias("s"), (t + 1 + size_ms).alias("e")))).alias("w"))
-                 .select(*keys, F.col("w.s").alias("window_start"), F.col("w.e").alias("window_end"))
-                 .dropDuplicates([*keys, "window_start", "window_end"]))
-    windows = windows.withColumn("_wb", F.explode(F.sequence(
-        F.floor(F.col("window_start") / width).cast("bigint"),
-        F.floor(F.col("window_end") / width).cast("bigint"))))
-    members = df.select(*keys, ts_ms, *cols).withColumn(
-        "_wb", F.floor(t / width).cast("bigint"))
-    joined = windows.join(members, [*keys, "_wb"])
-    return (joined.where((F.col(ts_ms) >= F.col("window_start")) & (F.col(ts_ms) <= F.col("window_end")))
-                  .drop("_wb"))
-
-
 # Order units per millisecond in the time-ordered scans below: records sort
 # before the queries made at the same millisecond.
 _UNITS = 2
@@ -144,3 +113,54 @@ def sliding_window_counts(df: DataFrame, keys: Sequence[str], ts_ms: str, size_m
     return (counted.groupBy(*keys, "window_start", "window_end")
                    .agg(F.sum(F.col("_sign") * F.col("_count")).alias(out))
                    .where(F.col(out) > 0))
+
+
+def sliding_window_value_counts(df: DataFrame, keys: Sequence[str], ts_ms: str, size_ms: int,
+                                value: str, out: str = "views") -> DataFrame:
+    """Per data-defined sliding window of each key (see ``record_windows``),
+    the records of every distinct ``value`` inside it: one row per key,
+    window and value present.
+
+    Output-sensitive: each (window, value) pair is produced exactly once,
+    from the value's first time inside the window.  For a distinct time t of
+    a (key, value) whose previous time is p, those windows have starts in
+    ``[max(p + 1, t - size), t]``.  The key's window starts are ranked, the
+    start interval becomes a rank interval through ``prefix_counts``, and
+    the ranks are expanded and equi-joined back to the windows.  The count
+    of a pair is a difference of two prefix counts of the (key, value)
+    records.  Nothing pairs a window with every record inside it.
+    """
+    from rivulet.operators.scans import Neighbor, cut_lineage, ordered_scan
+
+    keys = list(keys)
+    w = record_windows(df, keys, ts_ms, size_ms)
+    starts = w.select(*keys, F.col("window_start").alias("_t"))
+    ranked = prefix_counts(starts, w, keys, "_t", "window_start", out="_rank")
+
+    times = df.groupBy(*keys, value, ts_ms).agg(F.count(F.lit(1)).alias("_m"))
+    times = ordered_scan(times, [*keys, value], ts_ms,
+                         neighbors=[Neighbor("_prev", [ts_ms], "prev")])
+    t = F.col(ts_ms)
+    lo = F.coalesce(F.greatest(F.col(f"_prev.{ts_ms}") + 1, t - size_ms), t - size_ms)
+    ask = times.select(*keys, value, ts_ms, lo.alias("_lo"))
+    asks = (ask.select(*keys, value, ts_ms, (F.col("_lo") - 1).alias("_at"), F.lit(False).alias("_hi"))
+               .unionByName(ask.select(*keys, value, ts_ms, t.alias("_at"), F.lit(True).alias("_hi"))))
+    bounds = (prefix_counts(starts, asks, keys, "_t", "_at", out="_r")
+              .groupBy(*keys, value, ts_ms)
+              .agg(F.max(F.when(~F.col("_hi"), F.col("_r"))).alias("_rlo"),
+                   F.max(F.when(F.col("_hi"), F.col("_r"))).alias("_rhi")))
+    pairs = (bounds.where(F.col("_rhi") > F.col("_rlo"))
+                   .select(*keys, value, F.explode(F.sequence(F.col("_rlo") + 1, F.col("_rhi")))
+                           .alias("_rank"))
+                   .join(ranked, [*keys, "_rank"])
+                   .select(*keys, value, "window_start", "window_end"))
+    pairs = cut_lineage(pairs)
+
+    ends = pairs.select(*keys, value, "window_start", "window_end",
+                        F.col("window_end").alias("_at"), F.lit(1).alias("_sign"))
+    begins = pairs.select(*keys, value, "window_start", "window_end",
+                          (F.col("window_start") - 1).alias("_at"), F.lit(-1).alias("_sign"))
+    counted = prefix_counts(df.select(*keys, value, ts_ms), ends.unionByName(begins),
+                            [*keys, value], ts_ms, "_at")
+    return (counted.groupBy(*keys, "window_start", "window_end", value)
+                   .agg(F.sum(F.col("_sign") * F.col("_count")).alias(out)))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.columns import epoch_ms, utc_date_of_ts
 from rivulet.operators.scans import Running, ordered_scan, stream_time
-from rivulet.operators.sessions import gap_sessions, sliding_window_counts, sliding_window_members
+from rivulet.operators.sessions import (gap_sessions, sliding_window_counts,
+                                        sliding_window_value_counts)
 from rivulet.sources.tables import read_table, records
 
 SECOND_MS = 1_000
@@ -112,6 +113,4 @@ def page_view_sliding_url_counts(spark: SparkSession, base: str,
                                  size_ms: int = 30 * SECOND_MS) -> DataFrame:
     """Per user and sliding window, views of each URL (the window's URL map, flattened)."""
     kept = _kept(spark, base, size_ms, True)
-    members = sliding_window_members(kept, ["key"], "ts_ms", size_ms, ["url"])
-    return (members.groupBy("key", "window_start", "window_end", "url")
-                   .agg(F.count(F.lit(1)).alias("views")))
+    return sliding_window_value_counts(kept, ["key"], "ts_ms", size_ms, "url")

@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from rivulet.operators.sessions import sliding_window_members
+from rivulet.operators.sessions import sliding_window_counts, sliding_window_value_counts
 from rivulet.plans import page_views as pv
 from rivulet.plans.reference import reference_sql
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -104,16 +104,40 @@ def test_sliding_counts(spark, request, which):
     assert_same_rows(rows_of(pv.page_view_sliding_url_counts(spark, base)), exp)
 
 
+EXAMPLE_WINDOWS = {
+    -30000: "A", -20000: "AB", -10000: "AAB", 1: "AB", 10000: "ABC",
+    10001: "AC", 20001: "C", 30000: "CD", 40001: "D"}
+
+
 def test_sliding_windows_example(spark):
     df = spark.createDataFrame([("u", 0, "A"), ("u", 10_000, "B"), ("u", 20_000, "A"),
                                 ("u", 40_000, "C"), ("u", 60_000, "D")], "key string, ts_ms long, url string")
-    m = sliding_window_members(df, ["key"], "ts_ms", 30_000, ["url"])
+    counts = sliding_window_counts(df, ["key"], "ts_ms", 30_000)
+    assert {r.window_start: r.view_count for r in counts.collect()} == {
+        s: len(v) for s, v in EXAMPLE_WINDOWS.items()}
+    per_url = sliding_window_value_counts(df, ["key"], "ts_ms", 30_000, "url")
     got = {}
-    for r in m.collect():
-        got.setdefault(r.window_start, []).append(r.url)
-    assert {k: "".join(sorted(v)) for k, v in got.items()} == {
-        -30000: "A", -20000: "AB", -10000: "AAB", 1: "AB", 10000: "ABC",
-        10001: "AC", 20001: "C", 30000: "CD", 40001: "D"}
+    for r in per_url.collect():
+        got[r.window_start] = got.get(r.window_start, "") + r.url * r.views
+    assert {k: "".join(sorted(v)) for k, v in got.items()} == EXAMPLE_WINDOWS
+
+
+def test_sliding_windows_with_ties_and_dense_key(spark):
+    """Many records of one key, equal times and repeated values."""
+    rows = [("hot", (i * 7) % 50 * 1000, "abc"[i % 3]) for i in range(300)]
+    rows += [("hot", 25_000, "a")] * 5 + [("cold", 0, "z"), ("cold", 31_000, "z")]
+    df = spark.createDataFrame(rows, "key string, ts_ms long, url string")
+    size = 10_000
+    windows = {(k, t - size, t) for k, t, _ in rows} | {(k, t + 1, t + 1 + size) for k, t, _ in rows}
+    want_counts, want_urls = [], []
+    for k, s, e in windows:
+        inside = [u for kk, t, u in rows if kk == k and s <= t <= e]
+        if inside:
+            want_counts.append((k, s, e, len(inside)))
+            want_urls += [(k, s, e, u, n) for u, n in Counter(inside).items()]
+    assert_same_rows(rows_of(sliding_window_counts(df, ["key"], "ts_ms", size)), want_counts)
+    assert_same_rows(rows_of(sliding_window_value_counts(df, ["key"], "ts_ms", size, "url")),
+                     want_urls)
 
 
 @pytest.mark.parametrize("which", ["medium", "odd"])
