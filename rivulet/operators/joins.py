@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.columns import col
 
-DAY_MS = 86_400_000
+# Width of the time buckets that split a key's rows over tasks; results do
+# not depend on it, a hot key's rows per task do.
+BUCKET_MS = 60_000
 
 
 def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
@@ -46,7 +48,7 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
 def temporal_lookup(events: DataFrame, changes: DataFrame, *, event_key: str, change_key: str,
                     event_ms: str, change_ms: str, rank: Sequence[str | Column],
                     values: Sequence[str], out: str = "match",
-                    bucket_ms: int = DAY_MS) -> DataFrame:
+                    bucket_ms: int = BUCKET_MS) -> DataFrame:
     """Add ``out`` to every event: a struct ``(rank..., values...)`` of the
     change with the highest ``rank`` among the changes of the same key with
     ``change_ms <= event_ms``; null when there is none or the event key is
@@ -82,7 +84,7 @@ def temporal_lookup(events: DataFrame, changes: DataFrame, *, event_key: str, ch
 
 
 def next_in_time(df: DataFrame, keys: Sequence[str], ts_ms: str, order: str, cols: Sequence[str],
-                 out: str = "next", bucket_ms: int = DAY_MS) -> DataFrame:
+                 out: str = "next", bucket_ms: int = BUCKET_MS) -> DataFrame:
     """Add ``out``: struct of ``cols`` from the key's next row in
     ``(ts_ms, order)`` order, null for the last row.  Rows are ordered
     inside ``(key, time bucket)``; the first row of the next non-empty

@@ -96,10 +96,12 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: str = "seq", *,
     """
     keys = list(keys)
     part = keys + [_BLK]
+    if dedupe:
+        # before the shuffle, so the map-side partial aggregate collapses the
+        # copies of a record even when one record has a huge number of them
+        df = df.dropDuplicates(keys + [order])
     d = df.withColumn(_BLK, F.floor(F.col(order) / F.lit(span)).cast("bigint"))
     d = d.repartition(*[F.col(c) for c in part])
-    if dedupe:
-        d = d.dropDuplicates(part + [order])
 
     # Values evaluated once per row, so both the block table and the local
     # windows read the same column.

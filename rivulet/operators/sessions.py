@@ -16,12 +16,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-HOUR_MS = 3_600_000
+# Width of the time buckets that split a key's rows over tasks; results do
+# not depend on it, a hot key's rows per task do.
+BUCKET_MS = 60_000
 
 
 def gap_sessions(df: DataFrame, keys: Sequence[str], ts_ms: str, gap_ms: int, *,
                  order: str = "seq", out: str = "session_start",
-                 bucket_ms: int = HOUR_MS) -> DataFrame:
+                 bucket_ms: int = BUCKET_MS) -> DataFrame:
     """Add ``out``: the time of the first record of the row's session.
 
     Sorted by time per key, consecutive records at most ``gap_ms`` apart
@@ -67,7 +69,7 @@ def prefix_counts(records: DataFrame, queries: DataFrame, keys: Sequence[str], t
     key over time, computed by the blocked ordered scan, so the work is
     linear in records plus queries whatever a key's density.
     """
-    from rivulet.operators.scans import Running, ordered_scan
+    from rivulet.operators.scans import Running, cut_lineage, ordered_scan
 
     keys = list(keys)
     qcols = [c for c in queries.columns if c not in keys]
@@ -77,8 +79,9 @@ def prefix_counts(records: DataFrame, queries: DataFrame, keys: Sequence[str], t
                              for f in queries.select(*qcols).schema) + ">").alias("_q"))
     qry = queries.select(*keys, (F.col(at) * _UNITS + 1).alias("_o"), F.lit(0).alias("_w"),
                          F.struct(*qcols).alias("_q"))
-    scanned = ordered_scan(rec.unionByName(qry), keys, "_o", span=span,
-                           running=[Running(out, "sum", "_w")])
+    # the scan reads its input twice; write the union once
+    both = cut_lineage(rec.unionByName(qry))
+    scanned = ordered_scan(both, keys, "_o", span=span, running=[Running(out, "sum", "_w")])
     return scanned.where(F.col("_w") == 0).select(*keys, "_q.*", F.col(out).cast("bigint").alias(out))
 
 
