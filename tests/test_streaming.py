@@ -99,3 +99,14 @@ def test_episode_stream_matches_batch_and_resumes_open_runs(spark, odd, work):
     want = sensors.sensor_threshold_episodes(spark, odd)
     got = spark.read.parquet(out).select(*want.columns)
     assert_same_rows(rows_of(got), rows_of(want))
+
+
+def test_differential_stream_matches_batch_across_restart(spark, odd, work):
+    src = f"{work}/in"
+    split_table(odd, "trades", src, 5, first=2)
+    jobs.differential_stream(spark, src, f"{work}/job", max_files=1)
+    split_table(odd, "trades", src, 5)
+    out = jobs.differential_stream(spark, src, f"{work}/job", max_files=2)
+    want = trades.trade_moving_average_differential(spark, odd)
+    got = spark.read.parquet(out).select(*want.columns)
+    assert_same_rows(rows_of(got), rows_of(want))
