@@ -110,3 +110,14 @@ def test_differential_stream_matches_batch_across_restart(spark, odd, work):
     want = trades.trade_moving_average_differential(spark, odd)
     got = spark.read.parquet(out).select(*want.columns)
     assert_same_rows(rows_of(got), rows_of(want))
+
+
+def test_promotion_stream_join_matches_batch(spark, odd, work):
+    src = f"{work}/in"
+    split_table(odd, "coffee_orders", src, 3)
+    split_table(odd, "purchases", src, 3)
+    # a watermark delay longer than the data's span drops nothing
+    out = jobs.promotion_stream(spark, src, f"{work}/job", max_files=1, delay="3650 days")
+    want = retail.coffee_purchase_promotions(spark, odd)
+    got = spark.read.parquet(out).select(*want.columns)
+    assert_same_rows(rows_of(got), rows_of(want))
