@@ -52,3 +52,19 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     return q
+
+
+def distinct_records(stream: DataFrame, within: str | None = None, ts: str = "ts") -> DataFrame:
+    """Drop later copies of a record (rows sharing ``seq``) from a stream.
+
+    Without ``within`` the de-duplication is exact across all micro-batches
+    and restarts, and its state holds every ``seq`` seen, growing with the
+    log.  With ``within`` (a delay such as ``"1 hour"``) the stream gets a
+    watermark of that delay on ``ts`` and ``dropDuplicatesWithinWatermark``
+    keeps each ``seq`` only until the watermark passes it: state stays
+    bounded, copies arriving within the delay are removed, and records
+    older than the watermark are dropped as late.
+    """
+    if within is None:
+        return stream.dropDuplicates(["seq"])
+    return stream.withWatermark(ts, within).dropDuplicatesWithinWatermark(["seq"])

@@ -2,13 +2,14 @@
 sees several micro-batches; a second run from the same checkpoint checks
 restarts."""
 
+import datetime as dt
 import os
-import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from rivulet.plans import loans, members, retail, sensors, trades
+from rivulet.plans import loans, members, page_views, retail, sensors, trades
 from rivulet.streaming import jobs
 from rivulet.streaming.sinks import read_batches
 from rivulet.streaming.state import rollup_lookup
@@ -121,3 +122,32 @@ def test_promotion_stream_join_matches_batch(spark, odd, work):
     want = retail.coffee_purchase_promotions(spark, odd)
     got = spark.read.parquet(out).select(*want.columns)
     assert_same_rows(rows_of(got), rows_of(want))
+
+
+def test_view_counts_stream_matches_batch_and_restarts(spark, odd, work):
+    src = f"{work}/in"
+    split_table(odd, "page_views", src, 4, first=2)
+    jobs.view_counts_stream(spark, src, f"{work}/job", max_files=1)
+    split_table(odd, "page_views", src, 4)
+    table = jobs.view_counts_stream(spark, src, f"{work}/job", max_files=1)
+    want = page_views.page_view_count_by_key(spark, odd)
+    got = table.current(spark).select(*want.columns)
+    assert_same_rows(rows_of(got), rows_of(want))
+
+
+def test_retail_flow_drops_copies_split_across_batches(spark, work):
+    """A record whose copy lands in the next micro-batch is written once."""
+    src = f"{work}/in/purchases"
+    os.makedirs(src)
+    # made-up purchases; seq 2 is delivered once in each file
+    schema = pq.read_schema(f"{os.environ['TEST_DATA_DIR']}/odd/purchases.parquet")
+    base_row = {f.name: None for f in schema}
+    ts = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [dict(base_row, seq=s, ts=ts, customer_id="c1", credit_card_number="1234-5678-9012-3456",
+                 purchased_items=[]) for s in (1, 2, 2, 3)]
+    table = pa.Table.from_pylist(rows, schema=schema)
+    pq.write_table(table.slice(0, 2), f"{src}/part-000.parquet")
+    pq.write_table(table.slice(2, 2), f"{src}/part-001.parquet")
+    folder = jobs.retail_flow(spark, f"{work}/in", f"{work}/job", max_files=1)
+    masked = read_batches(spark, f"{folder}/purchases")
+    assert sorted(r.seq for r in masked.select("seq").collect()) == [1, 2, 3]
