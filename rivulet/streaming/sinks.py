@@ -6,17 +6,16 @@ of a batch is written to its own ``batch_id=<n>`` folder with overwrite:
 the replay replaces what a failed attempt left instead of adding to it.
 
 ``UpsertTable`` keeps a keyed table current: each batch appends its latest
-row per key as a changelog batch, then a compaction merges the previous
-compacted table with that batch (last arrival per key wins, tombstones
-remove the key) into ``compacted/batch_id=<n>``.  Readers take the newest
-complete compaction.
+row per key as a changelog batch, then rewrites only the key buckets that
+batch touched (last arrival per key wins, tombstones remove the key).
+Readers take the newest complete version of each bucket.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.sources.tables import latest_per_key
@@ -65,14 +64,44 @@ def fan_out(outputs: dict[str, Callable[[DataFrame], DataFrame]], folder: str,
 
 
 class UpsertTable:
-    """A keyed table kept current from a stream of changes (see module doc)."""
+    """A keyed table kept current from a stream of changes.
+
+    Rows are placed in ``buckets`` hash buckets of their key.  Batch ``n``
+    appends its latest row per key to ``changes/batch_id=n`` and then writes
+    new versions of only the buckets its changes touch to
+    ``versions/batch_id=n/_bucket=b``: each is the previous version of that
+    bucket merged with the batch's rows (last arrival per key wins; the
+    latest row of a deleted key is kept as a tombstone).  A batch therefore
+    costs its own changes plus the buckets they touch, never the whole
+    table.  A replay of batch ``n`` sees the same rows and overwrites the
+    same folder.  Readers take, per bucket, the newest complete version.
+    """
 
     def __init__(self, folder: str, keys: Sequence[str], order: str = "seq",
-                 deleted: str | None = "deleted"):
+                 deleted: str | None = "deleted", buckets: int = 64):
         self.folder = folder.rstrip("/")
         self.keys = list(keys)
         self.order = order
         self.deleted = deleted
+        self.buckets = buckets
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def _versions(self, spark: SparkSession, before: int | None = None) -> dict[int, str]:
+        """Path of the newest complete version of each bucket, among the
+        batches below ``before`` (all when None)."""
+        fs, _ = _fs(spark, self.folder)
+        newest: dict[int, str] = {}
+        root = f"{self.folder}/versions"
+        for i in batch_folders(spark, root):
+            if before is not None and i >= before:
+                continue
+            for st in fs.listStatus(_fs(spark, f"{root}/batch_id={i}")[1]):
+                name = st.getPath().getName()
+                if name.startswith("_bucket="):
+                    newest[int(name.split("=", 1)[1])] = st.getPath().toString()
+        return newest
 
     def batch_function(self):
         def run(batch: DataFrame, batch_id: int) -> None:
@@ -80,23 +109,26 @@ class UpsertTable:
             valid = batch
             for k in self.keys:
                 valid = valid.where(F.col(k).isNotNull())
-            changes = latest_per_key(valid, self.keys, self.order)
+            changes = latest_per_key(valid, self.keys, self.order).withColumn("_bucket", self._bucket())
             write_batch(changes, f"{self.folder}/changes", batch_id)
-            merged = spark.read.parquet(f"{self.folder}/changes/batch_id={batch_id}")
-            done = [i for i in batch_folders(spark, f"{self.folder}/compacted") if i < batch_id]
-            if done:
-                prev = spark.read.parquet(f"{self.folder}/compacted/batch_id={done[-1]}")
-                merged = prev.unionByName(merged, allowMissingColumns=True)
-            compacted = latest_per_key(merged, self.keys, self.order)
-            write_batch(compacted, f"{self.folder}/compacted", batch_id)
+            fresh = spark.read.parquet(f"{self.folder}/changes/batch_id={batch_id}")
+            touched = {r[0] for r in fresh.select("_bucket").distinct().collect()}
+            previous = self._versions(spark, before=batch_id)
+            paths = [path for b, path in previous.items() if b in touched]
+            merged = fresh.drop("_bucket")
+            if paths:
+                # version folders are read as roots, so they carry no _bucket column
+                merged = spark.read.parquet(*paths).unionByName(merged, allowMissingColumns=True)
+            compacted = latest_per_key(merged, self.keys, self.order).withColumn("_bucket", self._bucket())
+            write_batch(compacted, f"{self.folder}/versions", batch_id, partition_by=["_bucket"])
         return run
 
     def current(self, spark: SparkSession) -> DataFrame:
-        """The table after the newest compaction, tombstoned keys removed."""
-        done = batch_folders(spark, f"{self.folder}/compacted")
-        if not done:
+        """The table after the newest versions of all buckets, tombstoned keys removed."""
+        paths = list(self._versions(spark).values())
+        if not paths:
             raise FileNotFoundError(f"no compacted table under {self.folder}")
-        t = spark.read.parquet(f"{self.folder}/compacted/batch_id={done[-1]}")
+        t = spark.read.parquet(*paths)
         if self.deleted:
             t = t.where(~F.coalesce(F.col(self.deleted), F.lit(False))).drop(self.deleted)
         return t

@@ -151,3 +151,21 @@ def test_retail_flow_drops_copies_split_across_batches(spark, work):
     folder = jobs.retail_flow(spark, f"{work}/in", f"{work}/job", max_files=1)
     masked = read_batches(spark, f"{folder}/purchases")
     assert sorted(r.seq for r in masked.select("seq").collect()) == [1, 2, 3]
+
+
+def test_upsert_table_rewrites_only_touched_buckets(spark, work):
+    from rivulet.streaming.sinks import UpsertTable
+    table = UpsertTable(f"{work}/t", ["k"], "seq", "deleted", buckets=16)
+    run = table.batch_function()
+    schema = "k string, seq long, v int, deleted boolean"
+    first = [(f"k{i}", i, i, False) for i in range(40)] + [(None, 99, 0, False)]
+    run(spark.createDataFrame(first, schema), 0)
+    # one key updated, one deleted, in the next batch; then that batch is replayed
+    second = spark.createDataFrame([("k3", 100, -3, False), ("k7", 101, None, True)], schema)
+    run(second, 1)
+    run(second, 1)
+    buckets_1 = [n for n in os.listdir(f"{work}/t/versions/batch_id=1") if n.startswith("_bucket=")]
+    buckets_0 = [n for n in os.listdir(f"{work}/t/versions/batch_id=0") if n.startswith("_bucket=")]
+    assert 1 <= len(buckets_1) <= 2 < len(buckets_0)
+    want = [(f"k{i}", i, i) for i in range(40) if i not in (3, 7)] + [("k3", 100, -3)]
+    assert_same_rows(rows_of(table.current(spark).select("k", "seq", "v")), want)
