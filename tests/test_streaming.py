@@ -169,3 +169,38 @@ def test_upsert_table_rewrites_only_touched_buckets(spark, work):
     assert 1 <= len(buckets_1) <= 2 < len(buckets_0)
     want = [(f"k{i}", i, i) for i in range(40) if i not in (3, 7)] + [("k3", 100, -3)]
     assert_same_rows(rows_of(table.current(spark).select("k", "seq", "v")), want)
+
+
+def exact_window_counts(odd):
+    seen, counts = set(), {}
+    for r in pq.read_table(f"{odd}/sensor_readings.parquet").to_pylist():
+        if r["seq"] in seen or r["key"] is None or r["ts"] is None:
+            continue
+        seen.add(r["seq"])
+        start = int(r["ts"].timestamp() * 1000) // 60_000 * 60_000
+        counts[(r["key"], start)] = counts.get((r["key"], start), 0) + 1
+    return {k: (k[0], k[1], k[1] + 60_000, n) for k, n in counts.items()}
+
+
+def test_window_count_stream_without_late_data_is_exact(spark, odd, work):
+    src = split_table(odd, "sensor_readings", f"{work}/in", 4)
+    table = jobs.sensor_window_count_stream(spark, src, f"{work}/job", max_files=1,
+                                            delay="3650 days")
+    got = table.current(spark).select("key", "window_start", "window_end", "reading_count")
+    assert_same_rows(rows_of(got), list(exact_window_counts(odd).values()))
+
+
+def test_window_count_stream_append_emits_closed_windows_once(spark, odd, work):
+    src = split_table(odd, "sensor_readings", f"{work}/in", 6)
+    out = jobs.sensor_window_count_stream(spark, src, f"{work}/job", max_files=1,
+                                          delay="1 minute", mode="append")
+    rows = spark.read.parquet(out).collect()
+    exact = exact_window_counts(odd)
+    keys = [(r.key, r.window_start) for r in rows]
+    assert rows and len(keys) == len(set(keys))
+    assert all(r.reading_count <= exact[(r.key, r.window_start)][3] for r in rows)
+    # closed windows left the aggregate's state (operator 0): it holds fewer
+    # windows than were emitted
+    open_windows = (spark.read.format("statestore").option("operatorId", 0)
+                         .load(f"{work}/job/checkpoint").count())
+    assert open_windows < len(rows)
