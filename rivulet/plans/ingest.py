@@ -82,7 +82,13 @@ def poker_score_totals(spark: SparkSession, base: str) -> DataFrame:
 def user_activity(spark: SparkSession, base: str) -> DataFrame:
     """The user-activity stream declared over JSON with a fixed schema and
     event time parsed from text as UTC; undecodable records are dropped."""
-    r = with_json(topic_records(spark, base, "user-activity"))
+    return activity_rows(topic_records(spark, base, "user-activity"))
+
+
+def activity_rows(raw: DataFrame) -> DataFrame:
+    """Decode user-activity records (batch or streaming): fixed fields of the
+    JSON value, event time parsed as UTC, undecodable records dropped."""
+    r = with_json(raw)
     event_time = parse_utc(field("doc", "$.event_time", "string"))
     return (r.where("doc_is_object")
              .select("seq",

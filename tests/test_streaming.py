@@ -204,3 +204,21 @@ def test_window_count_stream_append_emits_closed_windows_once(spark, odd, work):
     open_windows = (spark.read.format("statestore").option("operatorId", 0)
                          .load(f"{work}/job/checkpoint").count())
     assert open_windows < len(rows)
+
+
+def test_activity_push_stream_ends_at_the_leaders_above_threshold(spark, odd, work):
+    from rivulet.plans import ingest
+    src = split_table(odd, "raw_records", f"{work}/in", 4)
+    out = jobs.activity_push_stream(spark, src, f"{work}/job", max_files=1)
+    pushed = read_batches(spark, out)
+    key = ["first_name", "last_name", "activity"]
+    latest = {}
+    for r in pushed.orderBy("batch_id").collect():
+        latest[tuple(r[k] for k in key)] = r.total_steps
+    final = {tuple(r[k] for k in key): r.total_steps
+             for r in ingest.activity_leaders(spark, odd).collect()}
+    want = {k: v for k, v in final.items() if v is not None and v > 1000}
+    assert want
+    # every key above the threshold at the end was pushed with its final total
+    assert {k: latest.get(k) for k in want} == want
+    assert all(v > 1000 for v in latest.values())
