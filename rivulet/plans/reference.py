@@ -10,11 +10,22 @@ from __future__ import annotations
 
 from importlib import resources
 
+# Streaming jobs whose result after the whole log equals a batch report,
+# so the batch report's statement checks them too.
+SAME_RESULT_AS = {
+    "streaming_page_view_counts": "page_view_count_by_key",
+    "streaming_trade_differentials": "trade_moving_average_differential",
+    "streaming_coffee_promotions": "coffee_purchase_promotions",
+    "streaming_member_upsert_table": "member_table_snapshot",
+}
+
 
 def reference_sql(name: str) -> str:
-    return resources.files("rivulet.plans").joinpath("sql", f"{name}.sql").read_text()
+    file = SAME_RESULT_AS.get(name, name)
+    return resources.files("rivulet.plans").joinpath("sql", f"{file}.sql").read_text()
 
 
 def reference_names() -> list[str]:
     folder = resources.files("rivulet.plans").joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+    own = [p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql")]
+    return sorted(own + list(SAME_RESULT_AS))

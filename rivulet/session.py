@@ -28,6 +28,9 @@ def build_session(app_name: str = "rivulet", master: str | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # lineage cuts are reliable checkpoints; let Spark delete each one
+        # once nothing refers to it, so long runs do not fill the folder
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

@@ -10,10 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from rivulet.plans import loans, members, page_views, retail, sensors, trades
+from rivulet.plans.reference import SAME_RESULT_AS, reference_sql
 from rivulet.streaming import jobs
 from rivulet.streaming.sinks import read_batches
 from rivulet.streaming.state import rollup_lookup
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 
 def split_table(src_base, name, dest_base, parts, first=None):
@@ -222,3 +223,8 @@ def test_activity_push_stream_ends_at_the_leaders_above_threshold(spark, odd, wo
     # every key above the threshold at the end was pushed with its final total
     assert {k: latest.get(k) for k in want} == want
     assert all(v > 1000 for v in latest.values())
+
+
+@pytest.mark.parametrize("name", sorted(SAME_RESULT_AS))
+def test_streaming_results_match_reference_sql(spark, duck, odd, name):
+    assert_matches_sql(getattr(jobs, name)(spark, odd), duck(odd), reference_sql(name))
