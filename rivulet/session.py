@@ -3,6 +3,9 @@ shared checkpoint folder that streaming jobs and lineage cuts write to."""
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,7 +40,33 @@ def build_session(app_name: str = "rivulet", master: str | None = None,
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    ship_library(spark)
+    return spark
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by Spark's Python workers.
+
+    Pandas UDFs and stateful processors defined here are pickled by
+    reference, so every Python worker must import ``rivulet``.  The package
+    is zipped once per Spark context on the driver and added with
+    ``addPyFile`` (executors fetch it), and the zip is put on the
+    ``PYTHONPATH`` that Python functions carry, which the driver-side setup
+    of a stateful processor uses.  Where the package is installed on every
+    machine this is harmless.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_rivulet_shipped", False):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="rivulet-lib-")
+    archive = shutil.make_archive(os.path.join(folder, "rivulet"), "zip",
+                                  os.path.dirname(package), os.path.basename(package))
+    sc.addPyFile(archive)
+    current = sc.environment.get("PYTHONPATH")
+    sc.environment["PYTHONPATH"] = archive if not current else f"{archive}{os.pathsep}{current}"
+    sc._rivulet_shipped = True
 
 
 def checkpoint_root(spark: SparkSession) -> str:

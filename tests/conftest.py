@@ -4,6 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from rivulet.session import ship_library
 from tests.compare import duck_connection
 
 
@@ -31,6 +32,7 @@ def spark():
          .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
+    ship_library(s)
     if not s.conf.get("spark.checkpoint.dir", None):
         s.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield s
