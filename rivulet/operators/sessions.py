@@ -1,12 +1,17 @@
 """Gap sessions and data-defined sliding windows over epoch-ms times.
 
 Both are defined by the data of one key ordered by time, so the natural
-``Window.partitionBy(key)`` would give a hot key to one task.  Here the
-time axis is cut into buckets: rows are ordered inside ``(key, bucket)``
-and the few facts that cross a bucket edge (the previous bucket's last
-time, the latest session start before the bucket) come from a small
-per-bucket table.  Bucket width is a parallelism setting only; results do
-not depend on it.
+``Window.partitionBy(key)`` would give a hot key to one task.  Sessions cut
+the time axis into buckets: rows are ordered inside ``(key, bucket)`` and
+the few facts that cross a bucket edge (the previous bucket's last time,
+the latest session start before the bucket) come from a small per-bucket
+table.  Bucket width is a parallelism setting only; results do not depend
+on it.
+
+Sliding windows never pair a window with the records inside it, which is
+quadratic for a dense key.  Counts are differences of running counts taken
+at the window bounds (``prefix_counts``), and per-value counts produce each
+(window, value) pair once, from the value's first time in the window.
 """
 
 from __future__ import annotations
