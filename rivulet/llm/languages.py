@@ -123,6 +123,26 @@ def languages(docs: DataFrame, profiles: Profiles, id_col: str = "doc_id", text_
     return texts.mapInArrow(run, "doc_id long, lang_pred string, score double, out_of_place double")
 
 
+def in_known_language(docs: DataFrame, profiles: Profiles, most_out_of_place: float, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, as they are, whose text has a language and fits
+    its profile.  Without profiles there is nothing to hold against a text, and
+    those with letters stay."""
+    ship_library(docs.sparkSession)
+    place = docs.columns.index(text_col)
+
+    def fits(text: str | None) -> bool:
+        if not profiles.languages:
+            return bool(text) and any(c.isalpha() for c in text)
+        language, _, away = profiles.identify(text)
+        return language != UNDETERMINED and away <= most_out_of_place
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([fits(t) for t in batch.column(place).to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
     """Languages of all ``documents``, learned from three quarters of them."""
     docs = read_table(spark, base, "documents")

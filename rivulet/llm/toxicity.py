@@ -280,6 +280,18 @@ def toxicity(docs: DataFrame, scorer: Scorer | None, id_col: str = "doc_id", tex
     return texts.mapInArrow(run, "doc_id long, score double, predicted int")
 
 
+def civil(docs: DataFrame, scorer: Scorer | None, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that score below 0.5, as they are."""
+    ship_library(docs.sparkSession)
+    place = docs.columns.index(text_col)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(scorer.score(batch.column(place)) < 0.5)) if scorer else batch
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(modulus: int, remainder: int):
     """Whether a document is kept for testing; without an id it is."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % modulus == remainder, F.lit(True))
