@@ -25,7 +25,7 @@ from rivulet.session import ship_library
 from rivulet.sources.tables import read_table
 
 #: Rows of each class to learn from, as an expected number.
-SAMPLE = 2500
+SAMPLE = 1500
 WINDOW, STRIDE = 24, 12
 STATES = 8
 INPUTS = 4
@@ -75,14 +75,24 @@ def _read(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, b
         yield i, j, raw, (offsets[i:j] - offsets[i] if j > i + 1 else np.zeros(1, np.int64)), whole
 
 
-def _log_odds(docs: list[tuple], toxic: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def _own_slots(text: str) -> list[np.ndarray]:
+    """The slots of words and of letter runs that a text has."""
+    parts = [_slots(raw, firsts)[1:] for _, _, raw, firsts, _ in _read(pa.array([text]))]
+    return [np.unique(np.concatenate(kind)).astype(np.int32) for kind in zip(*parts, strict=True)]
+
+
+def _text_inputs(tables: np.ndarray, text: str) -> np.ndarray:
+    return np.concatenate([_inputs(tables, *_slots(raw, firsts)) for _, _, raw, firsts, _ in _read(pa.array([text]))])
+
+
+def _log_odds(slots: list[list[np.ndarray]], toxic: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """For each slot, how much more often toxic texts have it."""
     counts = np.zeros((2, 3, SLOTS), np.float32)
     for k in rows:
-        for t, slots in enumerate(docs[k][1:]):
-            counts[int(toxic[k]), t, np.unique(slots)] += 1
-    share = max(toxic[rows].mean(), 1e-3)
-    odds = np.log((counts[1] + PRIOR * share) / (counts[0] + PRIOR * (1 - share))) - np.log(share / (1 - share + 1e-9))
+        for t, own in enumerate(slots[k]):
+            counts[int(toxic[k]), t, own] += 1
+    share = min(max(toxic[rows].mean() if len(rows) else 0, 1e-3), 1 - 1e-3)
+    odds = np.log((counts[1] + PRIOR * share) / (counts[0] + PRIOR * (1 - share))) - np.log(share / (1 - share))
     odds[:, 0] = 0
     return np.clip(odds / 4, -1, 2).astype(np.float32)
 
@@ -95,7 +105,7 @@ def _windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     text = np.repeat(np.arange(len(sizes)), number)
     nth = np.arange(len(text)) - np.repeat(np.cumsum(number) - number, number)
     place = (bounds[:-1][text] + nth * STRIDE)[:, None] + np.arange(WINDOW)
-    return np.where(place < bounds[1:][text][:, None], place, bounds[-1]), text
+    return np.where(place < bounds[1:][text][:, None], place, bounds[-1]).astype(np.int32), text
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -197,37 +207,27 @@ class Scorer:
     """A trained network with its word and letter tables."""
 
     def __init__(self, texts: list[str], toxic: np.ndarray, seed: int = 5):
-        docs, parts = [], []
-        for i, j, raw, firsts, whole in _read(pa.array(texts, pa.large_string())):
-            starts, words, five, four = _slots(raw, firsts)
-            cuts = np.append(firsts, len(raw))
-            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                s, e = np.searchsorted(starts, [a, b])
-                parts.append((starts[s:e] - a, words[s:e], five[a:b], four[a:b], b - a))
-                if whole or j > i + 1:
-                    shift = np.cumsum([0] + [q[4] for q in parts[:-1]])
-                    docs.append((np.concatenate([q[0] + c for q, c in zip(parts, shift, strict=True)]),
-                                 *(np.concatenate([q[k] for q in parts]) for k in (1, 2, 3))))
-                    parts = []
+        slots = [_own_slots(t) for t in texts]
         rng = np.random.default_rng(seed)
-        self.network, self.tables = Network(), _log_odds(docs, toxic, np.arange(len(docs)))
+        self.network, self.tables = Network(), _log_odds(slots, toxic, np.arange(len(texts)))
         # the network trains on tables learned from the other half of the texts
-        half = rng.permutation(len(docs)) % 2
-        x = [None] * len(docs)
+        half = rng.permutation(len(texts)) % 2
+        x = [np.zeros((0, INPUTS), np.float32)] * len(texts)
         for side in (0, 1):
-            tables = _log_odds(docs, toxic, np.flatnonzero(half != side))
+            tables = _log_odds(slots, toxic, np.flatnonzero(half != side))
             for k in np.flatnonzero(half == side):
-                x[k] = _inputs(tables, *docs[k])
+                x[k] = _text_inputs(tables, texts[k])
+        del slots
         bounds = np.cumsum([0] + [len(v) for v in x])
         x = np.concatenate([*x, np.zeros((0, INPUTS), np.float32)])
         places, text = _windows(bounds)
         padded = np.vstack([x, np.zeros((1, INPUTS), np.float32)])
-        strong = np.sort(padded[places][..., :3].sum(axis=2), axis=1)[:, -3:].sum(axis=1)
+        strong = np.sort(padded[:, :3].sum(axis=1)[places], axis=1)[:, -3:].sum(axis=1)
         order = np.lexsort((-strong, text))
-        best = order[np.searchsorted(text[order], np.arange(len(docs)))]
+        best = order[np.searchsorted(text[order], np.arange(len(texts)))]
         moments: dict = {}
         for steps in (250, 150, 150):
-            others = rng.integers(0, len(places), len(docs))
+            others = rng.integers(0, len(places), len(texts))
             others = others[toxic[text[others]] == 0]
             chosen = np.concatenate([best, others[:len(others) // 2]])
             self.network.fit(padded, places[chosen], toxic[text[chosen]].astype(np.float32), steps, rng, moments)
