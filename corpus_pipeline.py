@@ -51,7 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Ids of the pieces of each text."""
-    return sentence_pieces.encode(docs, sentence_pieces.Pieces(sentence_pieces.model_path()))
+    return sentence_pieces.encode(docs, sentence_pieces.model_path())
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

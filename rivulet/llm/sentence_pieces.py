@@ -20,7 +20,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
-from functools import cached_property
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -41,13 +41,23 @@ LAST, NEVER_WAITS = float("-inf"), float("inf")
 Start = tuple[int, str]
 
 
+@lru_cache(2)
+def library(proto: bytes) -> SentencePieceProcessor:
+    """The model, loaded once in each process."""
+    return SentencePieceProcessor(model_proto=proto)
+
+
+@lru_cache(2)
+def pieces_of(proto: bytes) -> Pieces:
+    return Pieces(proto)
+
+
 class Pieces:
     """Vocabulary of a model with byte fallback and no normalisation."""
 
-    def __init__(self, model_file: str):
-        with open(model_file, "rb") as f:
-            self.proto = f.read()
-        model = self.model
+    def __init__(self, proto: bytes):
+        self.proto = proto
+        self.model = model = library(proto)
         self.names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
         self.bytes = {int(p[3:5], 16): i for i, p in enumerate(self.names) if model.is_byte(i)}
         special = {i for i in range(len(self.names)) if model.is_byte(i) or model.is_control(i) or model.is_unknown(i)}
@@ -61,12 +71,8 @@ class Pieces:
         for piece in list(self.ids):
             self.grow(piece)
 
-    @cached_property
-    def model(self) -> SentencePieceProcessor:
-        return SentencePieceProcessor(model_proto=self.proto)
-
-    def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "model"} | {"pairs": {}}
+    def __reduce__(self):
+        return pieces_of, (self.proto,)
 
     def grow(self, piece: str) -> None:
         """Record how merging builds a piece: for either edge the symbols that
@@ -143,11 +149,6 @@ class Pieces:
             stop -= len(found[stop])
         return self.spell(reversed(pieces))
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """Ids of whole texts, or of parts that begin with a word (without the
-        space before it)."""
-        return self.model.encode(texts, num_threads=1)
-
     def decode_part(self, ids: Iterable[int]) -> str:
         """The characters of ids, with marked spaces."""
         parts, held = [], bytearray()
@@ -203,22 +204,25 @@ def combine(matrices: list[dict[Start, list[Start]]]) -> list[Start]:
     return path[::-1]
 
 
-def encode(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_col: str = "text", part: int = PART) -> DataFrame:
+def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", part: int = PART) -> DataFrame:
     """``doc_id``, ``part``, ``ids`` and ``restored`` (decoding gives back the
     characters) for each text, or for each part of a text longer than ``part``
     characters.  Null and empty texts have no ids; the ids of a long text are
     those of its parts in order."""
     ship_library(docs.sparkSession)
-    margin = pieces.longest
+    with open(model_file, "rb") as f:
+        pieces = pieces_of(f.read())
+    margin, proto = pieces.longest, pieces.proto
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
     schema = "doc_id long, part int, ids array<int>, restored boolean"
 
     def short(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = library(proto)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 some = [t or "" for t in batch.column(1).slice(at, 256).to_pylist()]
-                ids = pieces.encode(some)
-                same = [back == t.replace(SPACE, " ") for back, t in zip(pieces.model.decode(ids), some, strict=True)]
+                ids = model.encode(some, num_threads=1)
+                same = [back == t.replace(SPACE, " ") for back, t in zip(model.decode(ids), some, strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, 256), pa.array([0] * len(some), pa.int32()),
                                                   pa.array(ids, pa.list_(pa.int32())), pa.array(same)],
                                                  ["doc_id", "part", "ids", "restored"])
@@ -264,7 +268,7 @@ def encode(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_col: st
                 word = pieces.first_word(text, at + 1, len(text))
                 ids = (pieces.trace(text, at, r.last) if word is None
                        else pieces.trace(text[:word], at, r.last)
-                       + (pieces.encode([text[word + 1:]])[0] or pieces.spell([SPACE])))
+                       + (pieces.model.encode(text[word + 1:]) or pieces.spell([SPACE])))
                 rows.append((r.doc_id, r.part, ids, pieces.decode_part(ids) == text[at:]))
             yield pd.DataFrame(rows, columns=["doc_id", "part", "ids", "restored"])
 
@@ -281,4 +285,4 @@ def model_path(folder: str | None = None) -> str:
 
 def document_pieces(spark: SparkSession, base: str) -> DataFrame:
     """Ids of all ``documents``, decoded again as a check."""
-    return encode(read_table(spark, base, "documents"), Pieces(model_path())).withColumn("n_ids", F.size("ids"))
+    return encode(read_table(spark, base, "documents"), model_path()).withColumn("n_ids", F.size("ids"))
