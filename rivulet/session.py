@@ -10,6 +10,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def build_session(app_name: str = "rivulet", master: str | None = None,
                   shuffle_partitions: int | None = None,
@@ -55,10 +57,15 @@ def ship_library(spark: SparkSession) -> None:
     ``PYTHONPATH`` that Python functions carry, which the driver-side setup
     of a stateful processor uses.  Where the package is installed on every
     machine this is harmless.
+
+    Rows may hold whole documents, so Arrow batches are kept to 1,000 rows
+    unless the cluster's configuration states a number.
     """
     sc = spark.sparkContext
     if getattr(sc, "_rivulet_shipped", False):
         return
+    if not sc.getConf().contains(_BATCH_ROWS):
+        spark.conf.set(_BATCH_ROWS, "1000")
     package = os.path.dirname(os.path.abspath(__file__))
     folder = tempfile.mkdtemp(prefix="rivulet-lib-")
     archive = shutil.make_archive(os.path.join(folder, "rivulet"), "zip",
