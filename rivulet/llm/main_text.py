@@ -23,7 +23,7 @@ from html import unescape
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.session import ship_library
@@ -33,6 +33,8 @@ from rivulet.sources.tables import read_table
 SAMPLE = 24
 #: Longest run of tokens that is looked for as a repeated group.
 LONGEST_GROUP = 8
+#: Largest table of hosts that is sent to every task.
+SENT_BYTES = 32 << 20
 #: Pages that a slot must have been seen on before its words count as fixed.
 LEAST_PAGES = 4
 
@@ -202,15 +204,22 @@ def extract(html: str | None, wrapper: str | None) -> str:
     return "\n".join(t for t, keep in zip(texts, article_slots(wrapper, tuple(keys)), strict=True) if keep)
 
 
+def _sent_if_small(table: DataFrame, size: Column) -> DataFrame:
+    """``table``, marked to be sent to every task if its measured size allows,
+    so that pages need not be shuffled."""
+    total = table.agg(F.sum(size)).first()[0] or 0
+    return F.broadcast(table) if total <= SENT_BYTES else table
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` for each row of ``pages``
     (``page_id``, ``url``, ``html``).  A null html gives an empty text; pages
     without a host share a wrapper."""
     ship_library(pages.sparkSession)
     pages = pages.select("page_id", "url", "html", F.coalesce(F.lower(F.regexp_extract("url", "^[^/]*//([^/?#]+)", 1)), F.lit("")).alias("host"))
-    share = pages.groupBy("host").agg((F.lit(1_000_000 * SAMPLE) / F.count("*")).alias("share"))
+    share = pages.groupBy("host").agg((F.lit(1_000_000 * SAMPLE) / F.count("*")).alias("share")).checkpoint()
     drawn = (pages.where("html is not null").withColumn("draw", F.pmod(F.xxhash64("page_id", "url"), F.lit(1_000_000)))
-             .join(share, "host").where("draw < share").select("host", "draw", "html"))
+             .join(_sent_if_small(share, F.length("host") + 8), "host").where("draw < share").select("host", "draw", "html"))
 
     def learn(frame: pd.DataFrame) -> pd.DataFrame:
         found = infer(frame.sort_values(["draw", "html"])["html"])
@@ -224,6 +233,7 @@ def main_text(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()),
                                               pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
 
+    wrappers = _sent_if_small(wrappers, F.length("host") + F.length("wrapper"))
     return (pages.join(wrappers, "host", "left").select("page_id", "url", "html", "wrapper")
             .mapInArrow(run, "page_id long, url string, text string, n_chars long"))
 
