@@ -71,9 +71,15 @@ def yelling_text(spark: SparkSession, base: str) -> DataFrame:
 
 
 def poker_score_totals(spark: SparkSession, base: str) -> DataFrame:
-    """Total score per player (key text); unreadable scores skipped."""
-    r = topic_records(spark, base, "poker-scores")
-    score = F.col("value").cast("string").try_cast("double")
+    """Total score per player (key text); scores that are not decimal text
+    are skipped."""
+    return score_totals(topic_records(spark, base, "poker-scores"))
+
+
+def score_totals(r: DataFrame) -> DataFrame:
+    # the cast alone would also take NaN, Infinity, 1.5d and 0x1p3
+    text = F.col("value").cast("string")
+    score = F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))
     return (r.select(F.col("key").cast("string").alias("player"), score.alias("score"))
              .where(F.col("player").isNotNull() & F.col("score").isNotNull())
              .groupBy("player").agg(F.sum("score").alias("total_score")))

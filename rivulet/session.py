@@ -66,6 +66,8 @@ def ship_library(spark: SparkSession) -> None:
         return
     if not sc.getConf().contains(_BATCH_ROWS):
         spark.conf.set(_BATCH_ROWS, "1000")
+    # an object that repeats a key is complete JSON; its last member counts
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     package = os.path.dirname(os.path.abspath(__file__))
     folder = tempfile.mkdtemp(prefix="rivulet-lib-")
     archive = shutil.make_archive(os.path.join(folder, "rivulet"), "zip",

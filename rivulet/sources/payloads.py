@@ -23,11 +23,24 @@ def topic_records(spark: SparkSession, base: str, topic: str, dedupe: bool = Tru
     return records(raw) if dedupe else raw
 
 
+def whole_json(text: str | Column) -> Column:
+    """Text parsed as JSON; null unless it is one complete value.
+
+    Spark's parser stops after the first value and ignores what follows, so
+    the text must also parse as the only element of an array and as the only
+    member of an object, where nothing may follow it.
+    """
+    t = col(text)
+    alone = (F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}"))).isNotNull())
+    return F.when(alone, F.try_parse_json(t))
+
+
 def with_json(df: DataFrame, value: str = "value", out: str = "doc") -> DataFrame:
     """Add ``out``: the value parsed as JSON (null for null, non-UTF-8 or
     invalid input) and ``<out>_is_object``."""
     text = decode_utf8(value)
-    doc = F.try_parse_json(text)
+    doc = whole_json(text)
     return (df.withColumn(out, doc)
               .withColumn(f"{out}_is_object",
                           F.coalesce(F.startswith(F.schema_of_variant(F.col(out)), F.lit("OBJECT")),
@@ -51,7 +64,7 @@ def json_failure_reason(value: str | Column) -> Column:
     s = v.cast("string")
     return (F.when(v.isNull(), F.lit(None).cast("string"))
              .when(~F.is_valid_utf8(s), F.lit("encoding"))
-             .when(F.try_parse_json(s).isNull(), F.lit("syntax")))
+             .when(whole_json(s).isNull(), F.lit("syntax")))
 
 
 def header_int(headers: str | Column, name: str) -> Column:

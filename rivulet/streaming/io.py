@@ -30,12 +30,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 def read_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None,
                 pattern: str | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` under ``base`` with the
-    table's declared schema.  ``base`` may hold one ``<name>.parquet`` file
-    or a ``<name>`` folder of part files."""
+    table's declared schema.  ``base`` may hold one ``<name>.parquet`` file,
+    or a folder of part files named ``<name>.parquet`` or ``<name>``."""
     folder = base.rstrip("/")
     single = table_path(base, name)
-    if is_folder(spark, f"{folder}/{name}"):
-        folder, glob = f"{folder}/{name}", pattern or "*.parquet"
+    parts = next((p for p in (single, f"{folder}/{name}") if is_folder(spark, p)), None)
+    if parts:
+        folder, glob = parts, pattern or "*.parquet"
         schema = spark.read.parquet(folder).schema
     else:
         glob = pattern or posixpath.basename(single)

@@ -359,3 +359,32 @@ def test_protobuf_round_trip(spark):
                                            ("", 0.0, 0, False, 0), (None,) * 5]
     truncated = spark.createDataFrame([(bytearray(b"\n\x05AB"),)], "b binary")
     assert truncated.select(decode_trade("b").alias("t")).first().t.ok is False
+
+
+def test_json_is_one_complete_value(spark):
+    # made-up payloads, some deliberately broken
+    good = ['{"a":1}', ' [1, 2] ', '"x"', "12", "null", '{"a":1,"a":2}']
+    bad = ['{"a":1} trailing', '{"a":1}{"b":2}', "[1] ]", "123 456", "1,2", '"a":1', "{", ""]
+    from rivulet.sources.payloads import json_failure_reason
+    df = spark.createDataFrame([(t, t.encode()) for t in good + bad], "t string, v binary")
+    found = {r.t: r.reason for r in df.select("t", json_failure_reason("v").alias("reason")).collect()}
+    assert found == {t: None for t in good} | {t: "syntax" for t in bad}
+
+
+def test_scores_are_decimal_text(spark):
+    rows = [("p", "1.5"), ("p", " -2e1 "), ("p", "NaN"), ("p", "1.5d"), ("p", "0x1p3"), ("p", "Infinity"), ("q", "x")]
+    df = spark.createDataFrame([(k.encode(), v.encode()) for k, v in rows], "key binary, value binary")
+    assert [tuple(r) for r in ingest.score_totals(df).collect()] == [("p", -18.5)]
+
+
+def test_streams_read_tables_stored_as_folders(spark, small):
+    import uuid
+
+    from rivulet.session import checkpoint_root
+    from rivulet.sources.tables import read_table
+    from rivulet.streaming.io import read_stream, run_to_end
+    base = f"{checkpoint_root(spark)}/folders-{uuid.uuid4().hex}"
+    table = read_table(spark, small, "page_views")
+    table.repartition(3).write.parquet(f"{base}/page_views.parquet")
+    run_to_end(read_stream(spark, base, "page_views").writeStream.format("parquet").option("path", f"{base}/copy"), f"{base}/state")
+    assert spark.read.parquet(f"{base}/copy").count() == table.count()
