@@ -6,16 +6,9 @@ is an episode; every ``every``-th reading of a run emits the run so far
 (``fifth``) and the first low reading after a run emits the whole run
 (``closed``).
 
-State per key, in Spark's state store (RocksDB):
-
-- a value ``(last_seq, prev_high, run_len)``.  A log is read in order, so a
-  key's records reach later micro-batches with higher ``seq``; a record with
-  ``seq`` at or below ``last_seq`` is a copy already counted.  This keeps
-  de-duplication to one number per key instead of every ``seq`` ever seen.
-- a list of the open run's readings ``(seq, reading, ts_ms)``.
-
-Within a micro-batch a key's rows come in several unsorted chunks, so they
-are gathered and sorted by ``seq`` first.
+A reading that arrives late can lengthen, split or join runs.  Episodes that
+it changes are emitted again with a higher ``revision``, and those that no
+longer hold are emitted as ``removed``.
 """
 
 from __future__ import annotations
@@ -25,66 +18,65 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from rivulet.streaming.arrivals import ArrivalLog
 
 EPISODE_SCHEMA = ("key string, start_seq bigint, reading_count int, reason string, "
                   "start_time bigint, end_time bigint, readings array<double>, "
-                  "average_temp double")
-_COLUMNS = ["key", "start_seq", "reading_count", "reason", "start_time", "end_time",
-            "readings", "average_temp"]
+                  "average_temp double, revision bigint, removed boolean")
+#: What tells one episode row from another.
+EPISODE_IDENTITY = ["key", "start_seq", "reading_count", "reason"]
+_COLUMNS = [*EPISODE_IDENTITY, "start_time", "end_time", "readings", "average_temp", "revision", "removed"]
 
 
 class EpisodeProcessor(StatefulProcessor):
-    """Emits episode rows per key; see the module doc."""
+    """Emits changed episode rows per key; see the module doc."""
 
     def __init__(self, threshold: float = 45.0, every: int = 5):
         self.threshold = threshold
         self.every = every
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.progress = handle.getValueState("progress",
-                                             "last_seq bigint, prev_high boolean, run_len bigint")
-        self.run = handle.getListState("run", "seq bigint, reading double, ts_ms bigint")
+        self.log = ArrivalLog(handle, {"reading": "double", "ts_ms": "bigint"})
+
+    def _low(self, readings: pd.DataFrame) -> int:
+        return int((readings["reading"] < self.threshold).sum())
+
+    def _episodes(self, readings: pd.DataFrame) -> dict[tuple, tuple]:
+        """Episode rows by start, number of readings and reason."""
+        found: dict[tuple, tuple] = {}
+        values: list[float] = []
+        start = start_time = end_time = 0
+
+        def emit(reason: str) -> None:
+            found[start, len(values), reason] = (start_time, end_time, tuple(values), sum(values) / len(values))
+
+        for seq, reading, ts in zip(*(readings[c].tolist() for c in ("seq", "reading", "ts_ms")), strict=True):
+            if not reading < self.threshold:
+                if not values:
+                    start, start_time = seq, ts
+                values.append(reading)
+                end_time = ts
+                if len(values) % self.every == 0:
+                    emit("fifth")
+            elif values:
+                emit("closed")
+                values = []
+        return found
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values("seq")
-        if self.progress.exists():
-            last_seq, prev_high, _ = self.progress.get()
-        else:
-            last_seq, prev_high = None, False
-        run = [tuple(r) for r in self.run.get()] if prev_high else []
-        out = []
-
-        def emit(reason: str, k: int) -> None:
-            part = run[:k]
-            values = [v for _, v, _ in part]
-            out.append((key[0], part[0][0], k, reason, part[0][2], part[-1][2], values,
-                        sum(values) / k))
-
-        for seq, reading, ts in zip(batch["seq"].to_numpy(), batch["reading"].to_numpy(),
-                                    batch["ts_ms"].to_numpy()):
-            seq = int(seq)
-            if last_seq is not None and seq <= last_seq:
+        for batch in rows:
+            # a low reading before the new ones parts them from earlier runs
+            stretch = self.log.merge(batch, self._low, 1) if len(batch) else None
+            if stretch is None:
                 continue
-            high = bool(reading >= self.threshold)
-            if high:
-                if not prev_high:
-                    run = []
-                run.append((seq, float(reading), int(ts)))
-                if len(run) % self.every == 0:
-                    emit("fifth", len(run))
-            elif prev_high:
-                emit("closed", len(run))
-                run = []
-            prev_high, last_seq = high, seq
-
-        self.progress.update((last_seq, prev_high, len(run)))
-        if run:
-            self.run.put(run)
-        else:
-            self.run.clear()
-        if out:
-            yield pd.DataFrame(out, columns=_COLUMNS)
+            # the stretch may begin inside a run; that run ends before the new readings
+            low = (stretch.after["reading"] < self.threshold).to_numpy()
+            begin = stretch.after["seq"].iloc[int(low.argmax())] if stretch.start else stretch.after["seq"].iloc[0]
+            old, now = (self._episodes(part[part["seq"] >= begin]) for part in (stretch.before, stretch.after))
+            out = [(key[0], *name, *row, stretch.revision, False) for name, row in now.items() if old.get(name) != row]
+            out += [(key[0], *name, *row, stretch.revision, True) for name, row in old.items() if name not in now]
+            if out:
+                yield pd.DataFrame(out, columns=_COLUMNS)
 
     def close(self) -> None:
         pass

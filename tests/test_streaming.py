@@ -17,13 +17,16 @@ from rivulet.streaming.state import rollup_lookup
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 
-def split_table(src_base, name, dest_base, parts, first=None):
+def split_table(src_base, name, dest_base, parts, first=None, mixed=False):
     """Copy table ``name`` into ``dest_base/name/`` as ``parts`` files in seq
-    order; only the first ``first`` files when given."""
+    order; only the first ``first`` files when given.  With ``mixed`` each
+    file holds records from the whole log."""
     t = pq.read_table(f"{src_base}/{name}.parquet").sort_by("seq")
     folder = os.path.join(dest_base, name)
     os.makedirs(folder, exist_ok=True)
     n = t.num_rows
+    if mixed:
+        t = t.take(sorted(range(n), key=lambda k: (k * 7919 % parts, k)))
     for i in range(parts if first is None else first):
         chunk = t.slice(i * n // parts, (i + 1) * n // parts - i * n // parts)
         pq.write_table(chunk, os.path.join(folder, f"part-{i:03d}.parquet"))
@@ -92,25 +95,27 @@ def test_loan_rollup_state_lookup(spark, odd, work):
                      rows_of(loans.loan_application_decisions(spark, odd)))
 
 
-def test_episode_stream_matches_batch_and_resumes_open_runs(spark, odd, work):
+@pytest.mark.parametrize("mixed", [False, True])
+def test_episode_stream_matches_batch_and_resumes_open_runs(spark, odd, work, mixed):
     src = f"{work}/in"
-    split_table(odd, "sensor_readings", src, 6, first=2)
+    split_table(odd, "sensor_readings", src, 6, first=2, mixed=mixed)
     jobs.episode_stream(spark, src, f"{work}/job", max_files=1)
-    split_table(odd, "sensor_readings", src, 6)
+    split_table(odd, "sensor_readings", src, 6, mixed=mixed)
     out = jobs.episode_stream(spark, src, f"{work}/job", max_files=2)
     want = sensors.sensor_threshold_episodes(spark, odd)
-    got = spark.read.parquet(out).select(*want.columns)
+    got = jobs.current_episodes(spark, out).select(*want.columns)
     assert_same_rows(rows_of(got), rows_of(want))
 
 
-def test_differential_stream_matches_batch_across_restart(spark, odd, work):
+@pytest.mark.parametrize("mixed", [False, True])
+def test_differential_stream_matches_batch_across_restart(spark, odd, work, mixed):
     src = f"{work}/in"
-    split_table(odd, "trades", src, 5, first=2)
+    split_table(odd, "trades", src, 5, first=2, mixed=mixed)
     jobs.differential_stream(spark, src, f"{work}/job", max_files=1)
-    split_table(odd, "trades", src, 5)
+    split_table(odd, "trades", src, 5, mixed=mixed)
     out = jobs.differential_stream(spark, src, f"{work}/job", max_files=2)
     want = trades.trade_moving_average_differential(spark, odd)
-    got = spark.read.parquet(out).select(*want.columns)
+    got = jobs.current_differentials(spark, out).select(*want.columns)
     assert_same_rows(rows_of(got), rows_of(want))
 
 
