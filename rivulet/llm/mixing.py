@@ -25,6 +25,8 @@ SHARE = 1.5
 MOST_EPOCHS = 2
 #: Documents whose keys are sorted together, about.
 RANGE_ROWS = 20_000
+#: Up to so many sources, tables with a row for each are sent to every task.
+BROADCAST_SOURCES = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -85,8 +87,11 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     targets = (targets.withColumn("epochs", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
                .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size")).checkpoint())
 
+    few = targets.count() <= BROADCAST_SOURCES
+
     def with_source(table: DataFrame, other: DataFrame) -> DataFrame:
         other = other.withColumnRenamed("source", "_source")
+        other = F.broadcast(other) if few else other
         return table.join(other, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
 
     running = Window.partitionBy("source").orderBy("at")
@@ -104,7 +109,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
 
     mine = F.col("_mix.epochs") + F.when((F.col("_mix.epochs") < MOST_EPOCHS) & (F.col("_mix_place") <= F.col("_mix.end")), 1).otherwise(0)
     return (docs.withColumns({"_mix_size": size, "_mix_place": place})
-            .join(plan, source.eqNullSafe(F.col("_mix_source")), "left")
+            .join(F.broadcast(plan) if few else plan, source.eqNullSafe(F.col("_mix_source")), "left")
             .withColumn("mix", F.struct(F.col("_mix_size").alias("size"), F.col("_mix.source_size").alias("source_size"),
                                         F.col("_mix.target").alias("target"), mine.cast("int").alias("copies"),
                                         (mine * F.col("_mix_size")).cast("long").alias("taken")))
