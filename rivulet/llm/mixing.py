@@ -12,6 +12,8 @@ get the key at which selection stops.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +25,6 @@ WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 #: Most often that a source is repeated.
 MOST_EPOCHS = 2
-#: Documents whose keys are sorted together, about.
-RANGE_ROWS = 20_000
 #: Up to so many sources, tables with a row for each are sent to every task.
 BROADCAST_SOURCES = 100_000
 
@@ -76,11 +76,13 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     size = word_count(text)
     quality = F.coalesce(text_quality(text, size) if quality is None else quality, F.lit(1.0))
     u = (F.pmod(F.xxhash64(F.col(f"`{id_col}`"), text, F.lit(8)), F.lit(1 << 40)) + F.lit(0.5)) / F.lit(float(1 << 40))
-    # 1 - exp(-key) keeps the order of the keys and lies between 0 and 1
-    place = 1 - F.pow(u, 1 / quality)
+    # 1 - exp(-key / 2) keeps the order of the keys, lies between 0 and 1 and
+    # is spread about evenly
+    place = 1 - F.pow(u, 0.5 / quality)
 
     rows = docs.select(source.alias("source"), size.alias("size"), place.alias("place"))
-    ranges = max(1, docs.count() // RANGE_ROWS)
+    # as many key ranges as documents in a range: neither counts nor sorts grow large
+    ranges = max(1, math.isqrt(docs.count()))
     at = F.floor(F.col("place") * ranges).cast("long").alias("at")
     counted = rows.groupBy("source", at).agg(F.sum("size").alias("size")).checkpoint()
     targets = source_targets(counted.groupBy("source").agg(F.sum("size").alias("source_size")))
