@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 #: Rounds needed grow with the logarithm of the longest chain of links.
 MAX_ROUNDS = 60
+#: A node with over this share of all links (one of so many) is a hub.  A link
+#: has two ends, so there are fewer than twice as many hubs.
+HUB_SHARE = 1000
 
 
 def local_roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -36,19 +39,23 @@ def components(links: DataFrame) -> DataFrame:
 
     Nodes are hung under their smallest neighbour in alternating passes over
     the larger and the smaller neighbours until nothing changes.  Each pass
-    aggregates before it shuffles and joins on the node, so a node with very
-    many links does not gather them in one task.  Passes are written to the
-    session's checkpoint folder.
+    aggregates before it shuffles.  What is known of the nodes with very many
+    links goes to every task, so that no task gathers the links of one node.
+    Passes are written to the session's checkpoint folder.
     """
     a, b = (F.col(f"`{c}`").cast("long") for c in links.columns[:2])
     edges = (links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
              .where("u <> v").distinct().checkpoint())
-    state = None
+    state, size = None, edges.count()
     for _ in range(MAX_ROUNDS):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-        hung = (both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-                .distinct())
+        least = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"), F.count("*").alias("links"))
+        hub = F.col("links") > size / HUB_SHARE
+        hubs = F.broadcast(least.where(hub).select("u", F.col("m").alias("hub_m")))
+        upward = both.where("v > u").join(hubs, "u", "left")
+        hung = (upward.where("hub_m is not null").select("v", F.col("hub_m").alias("m"))
+                .unionByName(upward.where("hub_m is null").join(least.where(~hub), "u").select("v", "m"))
+                .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
         least = hung.groupBy("u").agg(F.min("v").alias("m"))
         edges = (hung.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .unionByName(least.select("u", F.col("m").alias("v"))).distinct().checkpoint())
@@ -56,7 +63,7 @@ def components(links: DataFrame) -> DataFrame:
                               F.count_distinct("u")).first())
         if now == state and now[0] == now[2]:
             break
-        state = now
+        state, size = now, now[0]
     else:
         raise RuntimeError("links form chains that are too long for the allowed rounds")
     stars = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
