@@ -65,8 +65,9 @@ def test_products_equal_a_comparison_of_all_pairs(spark, vectors, monkeypatch, s
 
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(1000, 1400)] + [(3, 3)]
+    links += [(i, i + 1) for i in range(2000, 8000, 2)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
-    assert found == {i: 100 for i in range(100, 161)} | {i: 7 for i in [7, *range(1000, 1400)]}
+    assert found == {i: 100 for i in range(100, 161)} | {i: 7 for i in [7, *range(1000, 1400)]} | {i: i // 2 * 2 for i in range(2000, 8000)}
 
 
 @pytest.mark.parametrize("span", [50, 8 << 20])
