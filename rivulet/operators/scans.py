@@ -42,12 +42,14 @@ class Running:
     ``kind`` is ``max``, ``min``, ``sum`` or ``count``; ``inclusive`` says
     whether the row itself is part of its own frame.  ``sum`` of values that
     are all null is null; ``count`` counts rows where ``value`` is not null
-    (all rows when ``value`` is None).
+    (all rows when ``value`` is None).  With ``total`` the frame is the whole
+    key, so each row gets the key's final value without a join on the key.
     """
     out: str
     kind: str
     value: str | Column | None = None
     inclusive: bool = True
+    total: bool = False
 
 
 @dataclass(frozen=True)
@@ -125,6 +127,8 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: str = "seq", *,
     local = d
     wl = Window.partitionBy(*part).orderBy(order)
     for r, name in run_cols:
+        if r.total:
+            continue
         end = 0 if r.inclusive else -1
         frame = wl.rowsBetween(Window.unboundedPreceding, end)
         local = local.withColumn(f"{name}_l", _agg(r.kind, F.col(name)).over(frame))
@@ -139,7 +143,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: str = "seq", *,
     wb = Window.partitionBy(*keys).orderBy(_BLK)
     carry_cols = []
     for r, name in run_cols:
-        before = wb.rowsBetween(Window.unboundedPreceding, -1)
+        before = wb.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing if r.total else -1)
         carry_cols.append(_agg(r.kind, F.col(f"{name}_b")).over(before).alias(f"{name}_c"))
     for n, name in nb_cols:
         fn = F.lag if n.direction == "prev" else F.lead
@@ -159,7 +163,11 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: str = "seq", *,
 
     out = joined
     for r, name in run_cols:
-        out = out.withColumn(r.out, _combine(r.kind, F.col(f"{name}_l"), F.col(f"{name}_c")))
+        carried = F.col(f"{name}_c")
+        if r.total:
+            out = out.withColumn(r.out, F.coalesce(carried, F.lit(0)) if r.kind == "count" else carried)
+        else:
+            out = out.withColumn(r.out, _combine(r.kind, F.col(f"{name}_l"), carried))
     for n, name in nb_cols:
         out = out.withColumn(n.out, F.coalesce(F.col(f"{name}_l"), F.col(f"{name}_c")))
     drop = [_BLK] + [c for c in out.columns if c.startswith(("_rv", "_nv"))]

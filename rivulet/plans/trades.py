@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.columns import epoch_ms, utc_date_of_ts
 from rivulet.functions.layout import key_partition, reserved_partition
 from rivulet.operators.lookback import trailing_frames, with_position
-from rivulet.operators.scans import Neighbor, Running, cut_lineage, ordered_scan
+from rivulet.operators.scans import BLOCK_SPAN, Neighbor, Running, cut_lineage, ordered_scan
 from rivulet.operators.sizing import broadcast_if_small
 from rivulet.sources.tables import latest_per_key, read_table, records
 
@@ -117,14 +117,16 @@ def unplaced_trades(spark: SparkSession, base: str) -> DataFrame:
 def trade_key_repartition(spark: SparkSession, base: str, partitions: int = 10) -> DataFrame:
     """Every trade row, unchanged, spread by key over ``partitions`` partitions.
 
-    The frame is physically hash-partitioned on the same column that is
-    reported, so writing it with ``partitionBy('out_partition')`` produces
-    one folder per partition without a further shuffle.
+    Each output partition is spread over a task for every block of ``seq``,
+    so writing with ``partitionBy('out_partition')`` needs no further shuffle
+    and no task holds a whole partition of a large log.  Rows without a key go
+    to all partitions alike.
     """
     t = trades(spark, base, "seq", "key", "symbol", "share_price", "number_shares")
     placed = t.withColumn("out_partition",
-                          F.coalesce(key_partition("key", partitions), F.lit(0)))
-    return placed.repartition(partitions, "out_partition")
+                          F.coalesce(key_partition("key", partitions),
+                                     F.pmod(F.coalesce("seq", F.lit(0)), F.lit(partitions)).cast("int")))
+    return placed.repartition("out_partition", F.floor(F.col("seq") / F.lit(BLOCK_SPAN)))
 
 
 def trade_event_time_repair(spark: SparkSession, base: str) -> DataFrame:
@@ -233,39 +235,38 @@ def stock_performance_alerts(spark: SparkSession, base: str, tick_ms: int = 10_0
     """
     all_t = records(trades(spark, base, "seq", "key", "log_partition", "ts",
                            "share_price", "number_shares"))
-    firsts = (all_t.groupBy("log_partition")
-                   .agg(F.min_by(epoch_ms("ts"), F.col("seq")).alias("first_ms")))
     # stream time after each record and after the record before it, per
     # partition over all records (null keys too); stream time is monotone,
     # so a tick fires exactly when its interval index grows
     st = ordered_scan(all_t.withColumn("ts_ms", epoch_ms("ts")), ["log_partition"], "seq",
                       running=[Running("st", "max", "ts_ms"),
-                               Running("_st_prev", "max", "ts_ms", inclusive=False)])
-    st = st.join(broadcast_if_small(firsts), "log_partition")
+                               Running("_st_prev", "max", "ts_ms", inclusive=False),
+                               Running("_first", "min", F.struct("seq", "ts_ms"), total=True)])
+    st = st.where(F.col("log_partition").isNotNull()).withColumn("first_ms", F.col("_first.ts_ms"))
 
     def interval(c):
         return F.floor((F.col(c) - F.col("first_ms")) / tick_ms)
     is_tick = F.col("_st_prev").isNull() | (interval("st") > interval("_st_prev"))
+    ticked = F.when(F.col("is_tick"), F.lit(1))
     st = ordered_scan(st.withColumn("is_tick", is_tick), ["log_partition"], "seq",
-                      running=[Running("ticks_upto", "count", F.when(F.col("is_tick"), F.lit(1)))])
+                      running=[Running("ticks_upto", "count", ticked),
+                               Running("total_ticks", "count", ticked, total=True)])
     st = cut_lineage(st)
     ticks = (st.where("is_tick")
                .select("log_partition", F.col("ticks_upto").alias("tick_no"),
                        F.timestamp_millis(F.col("st")).alias("tick_time")))
-    totals = st.groupBy("log_partition").agg(F.max("ticks_upto").alias("total_ticks"))
 
     keyed = st.where(F.col("key").isNotNull()).withColumn(
         "volume", shares_or_zero().cast("double"))
     diffs = moving_average_differentials(keyed.select(
         "seq", "key", "log_partition", "ts", "share_price", "volume"))
     # first tick at or after the record, last tick before the key's next record
-    marks = st.select("seq", "ticks_upto", F.col("is_tick").cast("int").alias("_it"))
+    marks = st.select("seq", "ticks_upto", "total_ticks", F.col("is_tick").cast("int").alias("_it"))
     d = cut_lineage(diffs.join(marks, "seq"))
     d = d.withColumn("first_tick", F.col("ticks_upto") - F.col("_it") + 1)
     d = d.withColumn("_before_me", F.col("ticks_upto") - F.col("_it"))
     d = ordered_scan(d, ["log_partition", "key"], "seq",
                      neighbors=[Neighbor("_next", ["_before_me"], "next")])
-    d = d.join(broadcast_if_small(totals), "log_partition")
     last_tick = F.coalesce(F.col("_next._before_me"), F.col("total_ticks"))
     alert = (F.col("price_differential") >= threshold) | (F.col("share_differential") >= threshold)
     spans = (d.where(alert & (last_tick >= F.col("first_tick")))
@@ -299,30 +300,27 @@ def stock_alerts_wall_clock(spark: SparkSession, base: str, tick_ms: int = 10_00
     all_t = records(trades(spark, base, "seq", "key", "log_partition", "ts",
                            "share_price", "number_shares"))
     clocked = ordered_scan(all_t.withColumn("ts_ms", epoch_ms("ts")), ["log_partition"], "seq",
-                           running=[Running("clock", "max", "ts_ms")])
-    start = (all_t.groupBy("log_partition")
-                  .agg(F.min_by(epoch_ms("ts"), F.col("seq")).alias("start_ms")))
-    clocked = cut_lineage(clocked.join(broadcast_if_small(start), "log_partition"))
+                           running=[Running("clock", "max", "ts_ms"),
+                                    Running("last_ms", "max", "ts_ms", total=True),
+                                    Running("_first", "min", F.struct("seq", "ts_ms"), total=True)])
+    clocked = clocked.where(F.col("log_partition").isNotNull()).withColumn("start_ms", F.col("_first.ts_ms"))
     late = F.col("clock") - F.col("start_ms") >= deadline_ms
-    bounds = (clocked.groupBy("log_partition", "start_ms")
-                     .agg(F.min(F.when(late, F.col("clock"))).alias("cancel_ms"),
-                          F.max("clock").alias("last_ms")))
+    clocked = cut_lineage(ordered_scan(clocked, ["log_partition"], "seq",
+                                       running=[Running("cancel_ms", "min", F.when(late, F.col("clock")), total=True)]))
     elapsed_cancel = F.col("cancel_ms") - F.col("start_ms")
     total = F.when(F.col("cancel_ms").isNotNull(), F.ceil(elapsed_cancel / tick_ms) - 1) \
              .otherwise(F.floor((F.col("last_ms") - F.col("start_ms")) / tick_ms))
-    bounds = bounds.select("log_partition", F.greatest(total, F.lit(0)).cast("bigint")
-                           .alias("total_ticks"))
+    total = F.greatest(total, F.lit(0)).cast("bigint")
 
     keyed = clocked.where(F.col("key").isNotNull()).withColumn(
         "volume", shares_or_zero().cast("double"))
     diffs = moving_average_differentials(keyed.select(
         "seq", "key", "log_partition", "ts", "share_price", "volume"))
     first_tick = F.greatest(F.lit(1), F.ceil((F.col("clock") - F.col("start_ms")) / tick_ms))
-    marks = clocked.select("seq", "start_ms", first_tick.cast("bigint").alias("first_tick"))
+    marks = clocked.select("seq", "start_ms", total.alias("total_ticks"), first_tick.cast("bigint").alias("first_tick"))
     d = cut_lineage(diffs.join(marks, "seq"))
     d = ordered_scan(d, ["log_partition", "key"], "seq",
                      neighbors=[Neighbor("_next", ["first_tick"], "next")])
-    d = d.join(broadcast_if_small(bounds), "log_partition")
     last_tick = F.least(F.coalesce(F.col("_next.first_tick") - 1, F.col("total_ticks")),
                         F.col("total_ticks"))
     alert = (F.col("price_differential") >= threshold) | (F.col("share_differential") >= threshold)
