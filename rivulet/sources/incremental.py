@@ -3,8 +3,8 @@ insert and update (timestamp mode).
 
 A run reads ``last < ts <= high``.  On a Parquet table the bounds are
 pushed into the scan; on a database table ``jdbc_capture`` turns them into
-the query's WHERE clause and splits the range over partitions.  The mark is
-a one-row Parquet file under the job's folder, written only after the
+the query's WHERE clause and splits the range over partitions.  Each
+run adds its mark to a small table under the job's folder, only after the
 captured rows were written, so a failed run is simply repeated.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,16 +39,20 @@ def jdbc_capture(spark: SparkSession, url: str, table: str, ts: str, last: dt.da
 
 
 def read_mark(spark: SparkSession, folder: str) -> dt.datetime | None:
-    """The saved high mark of the previous run, or None before the first."""
+    """The highest mark that a run saved, or None before the first.  A mark
+    that cannot be read is an error, not a first run."""
     try:
-        row = spark.read.parquet(f"{folder}/mark").first()
-    except Exception:
-        return None
-    return row["high"] if row else None
+        marks = spark.read.schema("high timestamp").parquet(f"{folder}/mark")
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return marks.agg(F.max("high")).first()[0]
 
 
 def save_mark(spark: SparkSession, folder: str, high: dt.datetime) -> None:
-    spark.createDataFrame([(high,)], "high timestamp").write.mode("overwrite").parquet(f"{folder}/mark")
+    """Add the mark of a run to those of earlier runs."""
+    spark.createDataFrame([(high,)], "high timestamp").coalesce(1).write.mode("append").parquet(f"{folder}/mark")
 
 
 def capture_run(spark: SparkSession, source: DataFrame, ts: str, folder: str, high: dt.datetime,
