@@ -49,18 +49,18 @@ def page_view_running_count(spark: SparkSession, base: str) -> DataFrame:
     return scanned.select("seq", "key", F.col("running_count").cast("bigint").alias("running_count"))
 
 
-def page_view_unique_users_approx(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct visitors per URL and UTC day (HyperLogLog++).
+def page_view_unique_users_approx(spark: SparkSession, base: str, log_size: int = 14) -> DataFrame:
+    """Estimated distinct visitors per URL and UTC day (HyperLogLog).
 
-    ``rsd`` is the relative standard deviation of the sketch; at 0.01 an
-    estimate is within 5 percent with overwhelming probability, and small
-    groups are counted almost exactly.  Repeated rows do not change a
+    A sketch has ``2 ** log_size`` cells; at 14 its relative standard deviation
+    is below 0.01.  It holds single values until there are many, so small
+    groups take little memory and are counted almost exactly.  Repeated rows do not change a
     distinct count, so no de-duplication shuffle is needed, and the sketch
     is merged map-side.
     """
     v = page_views(spark, base).select("ts", "user_id", "url").where(F.col("url").isNotNull())
     return (v.groupBy("url", utc_date_of_ts("ts").alias("view_day"))
-             .agg(F.approx_count_distinct("user_id", rsd).alias("users_estimate")))
+             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_size)).alias("users_estimate")))
 
 
 def _kept(spark, base, horizon_ms: int, need_url: bool) -> DataFrame:
