@@ -283,12 +283,15 @@ def hero_schema_compat_audit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quote_elements(spark: SparkSession, base: str) -> DataFrame:
-    """One row per JSON object in each feed response's ``/quoteResponse/result``."""
+    """One row per JSON object in each feed response's ``/quoteResponse/result``:
+    ``q``, and its fields as they are written in ``texts``."""
     r = with_json(topic_records(spark, base, "quote-feed"))
     arr = F.try_variant_get(F.col("doc"), "$.quoteResponse.result", "array<variant>")
-    return (r.select("seq", F.posexplode(arr).alias("pos", "q"))
+    written = F.from_json(decode_utf8("value"), "quoteResponse struct<result: array<map<string, string>>>")
+    return (r.select("seq", written["quoteResponse"]["result"].alias("written"), F.posexplode(arr).alias("pos", "q"))
              .where(is_object("q"))
-             .select("seq", (F.col("pos") + 1).cast("int").alias("element_index"), "q"))
+             .select("seq", (F.col("pos") + 1).cast("int").alias("element_index"), "q",
+                     F.get("written", F.col("pos")).alias("texts")))
 
 
 def quote_feed_ingest(spark: SparkSession, base: str) -> DataFrame:
@@ -306,15 +309,18 @@ def unparsable_responses(spark: SparkSession, base: str) -> DataFrame:
     return dead_letters(topic_records(spark, base, "quote-feed"))
 
 
-def _value_kind(v: Column) -> Column:
+def _value_kind(v: Column, text: Column) -> Column:
+    """Kind of a JSON value; a number written with a fraction or exponent, such
+    as 10.0, is fractional though the parsed value no longer shows it."""
     s = F.schema_of_variant(v)
     as_long = F.try_variant_get(v, "$", "bigint")
     integral = s.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | s.rlike(r"^DECIMAL\(\d+,0\)$")
+    integral = integral & ~F.coalesce(text.rlike("[.eE]"), F.lit(False))
     fits32 = as_long.between(-(1 << 31), (1 << 31) - 1)
     return (F.when(F.is_variant_null(v), F.lit("null"))
              .when(integral & F.coalesce(fits32, F.lit(False)), F.lit("int"))
              .when(integral, F.lit("bigint"))
-             .when(s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT"), F.lit("frac"))
+             .when(s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT", "TINYINT", "SMALLINT", "INT", "BIGINT"), F.lit("frac"))
              .when(s == "BOOLEAN", F.lit("boolean"))
              .when(s == "STRING", F.lit("string"))
              .when(s.startswith("OBJECT"), F.lit("struct"))
@@ -324,8 +330,8 @@ def _value_kind(v: Column) -> Column:
 def quote_feed_schema_inference(spark: SparkSession, base: str) -> DataFrame:
     """One widened type per top-level field across all quote elements."""
     q = quote_elements(spark, base)
-    kv = q.select(F.explode(F.try_variant_get(F.col("q"), "$", "map<string,variant>")).alias("field", "v"))
-    kinds = kv.select("field", _value_kind(F.col("v")).alias("kind"))
+    kv = q.select("texts", F.explode(F.try_variant_get(F.col("q"), "$", "map<string,variant>")).alias("field", "v"))
+    kinds = kv.select("field", _value_kind(F.col("v"), F.try_element_at("texts", F.col("field"))).alias("kind"))
     g = kinds.groupBy("field").agg(
         F.count_if(F.col("kind") != "null").alias("non_null"),
         F.collect_set(F.when(F.col("kind") != "null", F.col("kind"))).alias("kinds"))

@@ -3,7 +3,7 @@
 Spark's own ``from_protobuf`` / ``to_protobuf`` need the spark-protobuf
 package on the classpath.  Where it is absent, these functions run the
 message codec from the ``protobuf`` Python package inside a vectorised
-pandas UDF: Spark still partitions and schedules the work, and each task
+Arrow UDF: Spark still partitions and schedules the work, and each task
 decodes a whole Arrow batch.
 
 The trade message (proto3):
@@ -13,7 +13,8 @@ The trade message (proto3):
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
+from google.protobuf.message import DecodeError
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +22,10 @@ from rivulet.functions.columns import col
 
 TRADE_SCHEMA = ("ok boolean, symbol string, share_price double, number_shares int, "
                 "is_purchase boolean, timestamp_ms bigint")
+TRADE_TYPE = pa.struct([("ok", pa.bool_()), ("symbol", pa.string()), ("share_price", pa.float64()),
+                        ("number_shares", pa.int32()), ("is_purchase", pa.bool_()), ("timestamp_ms", pa.int64())])
+#: Columns whose name differs from that of their message field.
+FIELDS = {"is_purchase": "isPurchase", "timestamp_ms": "timestamp"}
 
 _MESSAGE = None
 
@@ -46,56 +51,42 @@ def trade_message_class():
     return _MESSAGE
 
 
-def _decode(values: pd.Series) -> pd.DataFrame:
+def _decode(values: pa.Array) -> pa.Array:
     cls = trade_message_class()
     rows = []
-    for b in values:
+    for b in values.to_pylist():
         if b is None:
             rows.append((True, None, None, None, None, None))
             continue
         m = cls()
         try:
-            m.ParseFromString(bytes(b))
-        except Exception:
+            m.ParseFromString(b)
+        except DecodeError:
             rows.append((False, None, None, None, None, None))
             continue
         rows.append((True, m.symbol, m.share_price, m.number_shares, m.isPurchase, m.timestamp))
-    return pd.DataFrame(rows, columns=["ok", "symbol", "share_price", "number_shares",
-                                       "is_purchase", "timestamp_ms"])
+    return pa.array([dict(zip(TRADE_TYPE.names, r, strict=True)) for r in rows], TRADE_TYPE)
 
 
 def decode_trade(value: str | Column) -> Column:
     """Struct of the decoded trade; ``ok`` is false for a malformed message,
     and a null value gives null fields with ``ok`` true.  Absent fields take
     proto3 defaults; unknown fields are ignored."""
-    return F.pandas_udf(_decode, TRADE_SCHEMA)(col(value))
+    return F.arrow_udf(_decode, TRADE_SCHEMA)(col(value))
 
 
-def _encode(trade: pd.DataFrame) -> pd.Series:
+def _encode(trades: pa.Array) -> pa.Array:
     cls = trade_message_class()
     out = []
-    for r in trade.itertuples(index=False):
-        if all(v is None or (isinstance(v, float) and pd.isna(v)) for v in r):
-            out.append(None)
-            continue
-        m = cls()
-        if r.symbol is not None:
-            m.symbol = r.symbol
-        if r.share_price is not None and not pd.isna(r.share_price):
-            m.share_price = float(r.share_price)
-        if r.number_shares is not None and not pd.isna(r.number_shares):
-            m.number_shares = int(r.number_shares)
-        if r.is_purchase is not None and not pd.isna(r.is_purchase):
-            m.isPurchase = bool(r.is_purchase)
-        if r.timestamp_ms is not None and not pd.isna(r.timestamp_ms):
-            m.timestamp = int(r.timestamp_ms)
-        out.append(m.SerializeToString())
-    return pd.Series(out, dtype=object)
+    for r in trades.to_pylist():
+        given = {FIELDS.get(k, k): v for k, v in (r or {}).items() if v is not None}
+        out.append(cls(**given).SerializeToString() if given else None)
+    return pa.array(out, pa.binary())
 
 
 def encode_trade(symbol, share_price, number_shares, is_purchase, timestamp_ms) -> Column:
     """Binary trade message from its five fields (all null gives null)."""
-    return F.pandas_udf(_encode, "binary")(F.struct(col(symbol).alias("symbol"), col(share_price).alias("share_price"),
+    return F.arrow_udf(_encode, "binary")(F.struct(col(symbol).alias("symbol"), col(share_price).alias("share_price"),
                             col(number_shares).alias("number_shares"),
                             col(is_purchase).alias("is_purchase"),
                             col(timestamp_ms).alias("timestamp_ms")))

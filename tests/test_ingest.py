@@ -349,18 +349,30 @@ def test_protobuf_round_trip(spark):
 
     from rivulet.sources.protobuf import decode_trade, encode_trade
     df = spark.createDataFrame([("ABC", 12.5, 100, True, 1772431273415), ("", 0.0, 0, False, 0),
-                                (None, None, None, None, None)],
+                                ("N", float("nan"), 1, True, (1 << 53) + 1), (None, None, None, None, None)],
                                "symbol string, share_price double, number_shares int, "
                                "is_purchase boolean, timestamp_ms bigint")
     enc = df.select(encode_trade("symbol", "share_price", "number_shares", "is_purchase",
                                  "timestamp_ms").alias("b"))
     dec = enc.select(decode_trade("b").alias("t")).select("t.*").collect()
-    assert [tuple(r)[1:] for r in dec] == [("ABC", 12.5, 100, True, 1772431273415),
-                                           ("", 0.0, 0, False, 0), (None,) * 5]
+    assert [tuple(r)[1:] for r in dec if r.symbol != "N"] == [("ABC", 12.5, 100, True, 1772431273415),
+                                                              ("", 0.0, 0, False, 0), (None,) * 5]
+    # neither a NaN price nor a time beyond the precision of a double changes beside nulls
+    assert str(dec[2].share_price) == "nan" and dec[2].timestamp_ms == (1 << 53) + 1
     truncated = spark.createDataFrame([(bytearray(b"\n\x05AB"),)], "b binary")
     assert truncated.select(decode_trade("b").alias("t")).first().t.ok is False
 
 
+def test_numbers_written_with_a_fraction_are_double(spark, tmp_path):
+    # a made-up feed response
+    body = b'{"quoteResponse": {"result": [{"a": 10.0, "b": 3, "c": 1e2}, {"a": 20, "b": null}]}}'
+    schema = "seq long, topic string, log_partition int, ts timestamp, key binary, value binary"
+    (spark.createDataFrame([(1, "quote-feed", 0, None, None, bytearray(body))], schema)
+     .write.parquet(f"{tmp_path}/raw_records.parquet"))
+    assert {tuple(r) for r in ingest.quote_feed_schema_inference(spark, str(tmp_path)).collect()} == {
+        ("a", "double", 2), ("b", "int", 1), ("c", "double", 1)}
+
+
 def test_json_is_one_complete_value(spark):
     # made-up payloads, some deliberately broken
     good = ['{"a":1}', ' [1, 2] ', '"x"', "12", "null", '{"a":1,"a":2}']
