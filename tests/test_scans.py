@@ -40,6 +40,20 @@ def expected(rows):
     return out
 
 
+def test_totals_cover_the_whole_key(spark):
+    rows = sorted(set(make_rows()), key=lambda r: r[0])
+    df = spark.createDataFrame(rows, "seq long, key string, value int").where("key is not null")
+    scanned = ordered_scan(df, ["key"], "seq", span=64,
+                           running=[Running("n", "count", total=True), Running("best", "max", "value", total=True),
+                                    Running("first", "min", F.struct("seq", "value"), total=True)])
+    by_key = {}
+    for seq, key, value in rows:
+        by_key.setdefault(key, []).append((seq, value))
+    exp = [(seq, key, len(by_key[key]), max(v for _, v in by_key[key] if v is not None), by_key[key][0][0])
+           for seq, key, _ in rows if key is not None]
+    assert_same_rows(rows_of(scanned.select("seq", "key", F.col("n").cast("long"), "best", F.col("first.seq"))), exp)
+
+
 def test_hot_key_scan_matches_sequential(spark):
     rows = make_rows()
     df = spark.createDataFrame(rows, "seq long, key string, value int")
