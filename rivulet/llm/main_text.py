@@ -43,7 +43,8 @@ _TOKEN = re.compile(
     r"|<(?P<raw>script|style|noscript|template|textarea|title|select|svg|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?/][^>]*>", re.S | re.I)
-_MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_MARKS = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: Tags inside a block.
 INLINE = set("a abbr b bdi bdo big br cite code data dfn em font i img ins kbd label mark q s samp small span strong "
              "strike sub sup time tt u var wbr".split())
@@ -52,6 +53,7 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 #: Elements that are never part of an article.
 OUTSIDE = set("head nav footer aside form button menu dialog".split())
 #: Words in class, id or role that mark a region as no part of an article.
+#: Inside an article, a name marks only if all its words are of these.
 MARKED = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
              "disqus footer form masthead menu nav navbar navigation newsletter notice popup promo related replies search share "
              "sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
@@ -116,12 +118,24 @@ def tokens(html: str) -> tuple[list[str], list[str]]:
 
 
 def _hides(name: str, rest: str, stack: list[tuple[str, bool, bool]]) -> bool:
-    """Whether an element is no part of an article.  A header is, inside one."""
-    if name in OUTSIDE or name == "header" and not any(s[2] for s in stack):
+    """Whether an element is no part of an article.  A header is, inside one.
+    Ids of headings and sections are often made from their titles, so they say
+    nothing about a heading, nor about a section inside an article."""
+    inside = any(s[2] for s in stack)
+    if name in OUTSIDE or name == "header" and not inside:
         return True
     if not rest or name in ("html", "body", "article", "main"):
         return False
-    return any(w in MARKED for value in _MARKS.findall(rest) for w in re.split(r"[^a-z]+", value.lower()))
+    for kind, value in _MARKS.findall(rest):
+        own_id = kind.lower() == "id"
+        if own_id and (name in HEADINGS or name == "section" and inside):
+            continue
+        enough = all if inside or own_id and name == "section" else any
+        for mark in value.strip("\"'").lower().split():
+            found = re.findall("[a-z]+", mark)
+            if found and enough(w in MARKED for w in found):
+                return True
+    return False
 
 
 @lru_cache(4096)

@@ -103,6 +103,15 @@ def test_main_text_leaves_out_the_template(spark):
     assert rows[20].n_chars == 12
 
 
+def test_ids_made_from_titles_hide_nothing():
+    body = ("<h2 id='related-work'>Related work</h2><section id=search-algorithms><p>Trees</p></section>"
+            "<div class='form-validation wide'><p>Checks</p></div>")
+    hidden = "<div class='wide comments'><p>me too</p></div><div class=cookie-notice>Accept</div>"
+    assert main_text.extract(f"<article>{body}{hidden}</article>", None) == "Related work\nTrees\nChecks"
+    assert main_text.extract("<h2 id=related-work>Related work</h2><section id=search-algorithms>Trees</section>"
+                             "<section id=comments>me too</section>", None) == "Related work\nTrees"
+
+
 def test_wrapper_has_repeated_groups_and_optional_parts():
     wrapper = main_text.infer([f"<ul>{'<li>a</li>' * n}</ul>" + "<p>x</p>" * (n % 2) for n in range(2, 8)])
     assert wrapper["keys"] == ["<ul>", "<li>", "#text", "</li>", "</ul>", "<p>", "#text", "</p>"]
