@@ -9,7 +9,9 @@ links alone, belong to the template.
 
 A page is aligned with its host's wrapper, and its article is what remains
 without template slots and without regions that are marked as menus, headers,
-footers, sidebars, notices, adverts, forms or comments.
+footers, sidebars, notices, adverts, forms or comments.  Article elements are
+one more sign: text outside them goes if one of them outweighs it, and those
+that only point to other pages go if the rest of the page outweighs them.
 """
 
 from __future__ import annotations
@@ -59,13 +61,18 @@ MARKED = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs
              "sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 
 
-def tokens(html: str) -> tuple[list[str], list[str]]:
-    """Block tags and text slots of a page, and the text of each slot.  A slot
-    is ``#article`` in an article element, ``#marked`` in a marked region,
-    ``#link`` if all of it is linked, and else ``#text``."""
+def tokens(html: str) -> tuple[list[str], list[str], list[int]]:
+    """Block tags and text slots of a page, and for each slot its text and its
+    article element.  A slot is ``#article`` in an article element, ``#marked``
+    in a marked region, ``#link`` if all of it is linked, and else ``#text``.
+    Article elements count from 1, and 0 is none; the number of a teaser, whose
+    heading is a link, is negative."""
     keys: list[str] = []
     texts: list[str] = []
-    stack: list[tuple[str, bool, bool]] = []
+    articles: list[int] = []
+    teasers: set[int] = set()
+    number = 0
+    stack: list[tuple[str, bool, int]] = []
     held: list[str] = []
     at, link, plain = 0, False, False
 
@@ -74,9 +81,12 @@ def tokens(html: str) -> tuple[list[str], list[str]]:
         text = " ".join("".join(held).split())
         held.clear()
         if text:
-            keys.append("#marked" if any(s[1] for s in stack) else "#article" if any(s[2] for s in stack)
-                        else "#text" if plain else "#link")
+            article = next((s[2] for s in reversed(stack) if s[2]), 0)
+            keys.append("#marked" if any(s[1] for s in stack) else "#article" if article else "#text" if plain else "#link")
             texts.append(text)
+            articles.append(article)
+            if not plain and any(s[0] in HEADINGS for s in stack):
+                teasers.add(article)
         plain = False
 
     def add(piece: str) -> None:
@@ -111,13 +121,15 @@ def tokens(html: str) -> tuple[list[str], list[str]]:
             if name not in VOID:
                 if name == "p" and stack and stack[-1][0] == "p":
                     stack.pop()
-                stack.append((name, _hides(name, m["rest"], stack), name in ("article", "main")))
+                hides = _hides(name, m["rest"], stack)
+                number += name in ("article", "main")
+                stack.append((name, hides, number if name in ("article", "main") else 0))
     add(html[at:])
     flush()
-    return keys, texts
+    return keys, texts, [-a if a in teasers else a for a in articles]
 
 
-def _hides(name: str, rest: str, stack: list[tuple[str, bool, bool]]) -> bool:
+def _hides(name: str, rest: str, stack: list[tuple[str, bool, int]]) -> bool:
     """Whether an element is no part of an article.  A header is, inside one.
     Ids of headings and sections are often made from their titles, so they say
     nothing about a heading, nor about a section inside an article."""
@@ -173,7 +185,7 @@ def infer(pages: Iterable[str]) -> dict[str, list]:
     seen: list[int] = []
     words: list[set[str]] = []
     for html in pages:
-        own, texts = tokens(html)
+        own, texts, _ = tokens(html)
         page, places = grouped(tuple(own))
         said: list[set[str]] = [set() for _ in page]
         for place, text in zip((p for p, k in zip(places, own, strict=True) if k[0] == "#"), texts, strict=True):
@@ -198,24 +210,31 @@ def _loaded(wrapper: str) -> dict[str, list]:
 
 
 @lru_cache(8192)
-def article_slots(wrapper: str | None, keys: tuple[str, ...]) -> tuple[bool, ...]:
-    """For each text slot of a page whether it belongs to the article: the
-    slots in article elements if the page has any, else all that are neither
-    marked nor fixed by the wrapper."""
+def free_slots(wrapper: str | None, keys: tuple[str, ...]) -> tuple[bool, ...]:
+    """For each text slot of a page whether it is neither marked nor fixed by
+    the wrapper."""
     page, places = grouped(keys)
     fixed = [k == "#link" for k in page]
     for kind, a, b, c, _ in align(_loaded(wrapper)["keys"], page) if wrapper else ():
         if kind == "equal":
             fixed[c:c + b - a] = _loaded(wrapper)["fixed"][a:b]
-    own = "#article" in page
-    keep = [k == "#article" if own else k[0] == "#" and k != "#marked" and not f for k, f in zip(page, fixed, strict=True)]
+    keep = [k[0] == "#" and k != "#marked" and not f for k, f in zip(page, fixed, strict=True)]
     return tuple(keep[p] for p, k in zip(places, keys, strict=True) if k[0] == "#")
 
 
 def extract(html: str | None, wrapper: str | None) -> str:
     """The article of a page, a line for each block."""
-    keys, texts = tokens(html or "")
-    return "\n".join(t for t, keep in zip(texts, article_slots(wrapper, tuple(keys)), strict=True) if keep)
+    keys, texts, articles = tokens(html or "")
+    free = [(t, a) for t, a, keep in zip(texts, articles, free_slots(wrapper, tuple(keys)), strict=True) if keep]
+    sizes = {0: 0}
+    for text, article in free:
+        sizes[article] = sizes.get(article, 0) + len(text)
+    teasers = {a for a in sizes if a < 0}
+    longest = max((n for a, n in sizes.items() if a > 0), default=0)
+    left_out = {0} if longest >= sizes[0] else set()
+    if max((sizes[a] for a in teasers), default=0) < sum(n for a, n in sizes.items() if a >= 0):
+        left_out |= teasers
+    return "\n".join(t for t, a in free if a not in left_out)
 
 
 def _sent_if_small(table: DataFrame, size: Column) -> DataFrame:

@@ -103,6 +103,23 @@ def test_main_text_leaves_out_the_template(spark):
     assert rows[20].n_chars == 12
 
 
+def test_teasers_do_not_replace_the_main_text():
+    teasers = "".join(f"<article><h3><a href=/{i}>Other {i}</a></h3><p>Short teaser {i}</p></article>" for i in range(4))
+    story = "<div><h1>Head</h1><p>The whole story of this page, told in a plain block.</p></div>"
+    assert main_text.extract(story + teasers, None) == "Head\nThe whole story of this page, told in a plain block."
+    assert main_text.extract(teasers, None).count("Short teaser") == 4
+
+
+def texts_of(spark, pages):
+    rows = [(i, f"https://c.example/{i}", html) for i, html in enumerate(pages)]
+    return {r.page_id: r.text for r in main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+
+def test_template_text_inside_an_article_goes(spark):
+    pages = [f"<article><h1>Head {i}</h1><p>Story {i}</p><div>Read more on our site</div></article>" for i in range(6)]
+    assert texts_of(spark, pages) == {i: f"Head {i}\nStory {i}" for i in range(6)}
+
+
 def test_ids_made_from_titles_hide_nothing():
     body = ("<h2 id='related-work'>Related work</h2><section id=search-algorithms><p>Trees</p></section>"
             "<div class='form-validation wide'><p>Checks</p></div>")
