@@ -4,8 +4,9 @@ Pages of a host come from few templates.  A wrapper is a regular expression
 over page tokens without alternatives: tags, text slots, repeated groups and
 optional groups.  It is inferred by aligning sample pages one after another;
 where they differ, the tokens become optional, and neighbouring equal runs
-become a repeated group.  Slots that hold the same words on every page, or
-links alone, belong to the template.
+become a repeated group.  All pages are then aligned with it and their texts
+counted by slot.  A text that most pages with a slot have there belongs to the
+template, and so do links alone.
 
 A page is aligned with its host's wrapper, and its article is what remains
 without template slots and without regions that are marked as menus, headers,
@@ -18,9 +19,10 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
@@ -37,7 +39,7 @@ SAMPLE = 24
 LONGEST_GROUP = 8
 #: Largest table of hosts that is sent to every task.
 SENT_BYTES = 32 << 20
-#: Pages that a slot must have been seen on before its words count as fixed.
+#: Distinct pages that must have a text in a slot before it counts as fixed.
 LEAST_PAGES = 4
 
 _TOKEN = re.compile(
@@ -179,53 +181,58 @@ def align(wrapper: list[str], page: tuple[str, ...]) -> list[tuple[str, int, int
 
 
 def infer(pages: Iterable[str]) -> dict[str, list]:
-    """A wrapper: its ``keys``, on how many pages each was (fewer than all:
-    optional), and which text slots are ``fixed``."""
+    """A wrapper: its ``keys``, and on how many pages each was (fewer than all:
+    optional)."""
     keys: list[str] = []
     seen: list[int] = []
-    words: list[set[str]] = []
     for html in pages:
-        own, texts, _ = tokens(html)
-        page, places = grouped(tuple(own))
-        said: list[set[str]] = [set() for _ in page]
-        for place, text in zip((p for p, k in zip(places, own, strict=True) if k[0] == "#"), texts, strict=True):
-            said[place].add(text)
-        new: tuple[list, list, list] = ([], [], [])
+        page = grouped(tuple(tokens(html)[0]))[0]
+        new: tuple[list, list] = ([], [])
         for kind, a, b, c, d in align(keys, page):
-            if kind == "equal":
-                for k, j in zip(range(a, b), range(c, d), strict=True):
-                    for to, value in zip(new, (keys[k], seen[k] + 1, words[k] | said[j]), strict=True):
-                        to.append(value)
-            else:
-                for to, old, add in zip(new, (keys, seen, words), (page[c:d], [1] * (d - c), said[c:d]), strict=True):
-                    to += [*old[a:b], *add]
-        keys, seen, words = new
-    fixed = [k[0] == "#" and (k == "#link" or n >= LEAST_PAGES and len(w) == 1) for k, n, w in zip(keys, seen, words, strict=True)]
-    return {"keys": keys, "seen": seen, "fixed": fixed}
+            new[0].extend(keys[a:b])
+            new[1].extend(n + (kind == "equal") for n in seen[a:b])
+            if kind != "equal":
+                new[0].extend(page[c:d])
+                new[1].extend([1] * (d - c))
+        keys, seen = new
+    return {"keys": keys, "seen": seen}
+
+
+def _number(*parts: object) -> int:
+    return int.from_bytes(blake2b(repr(parts).encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
 
 
 @lru_cache(1024)
-def _loaded(wrapper: str) -> dict[str, list]:
-    return json.loads(wrapper)
+def _loaded(wrapper: str) -> list[str]:
+    return json.loads(wrapper)["keys"]
 
 
 @lru_cache(8192)
-def free_slots(wrapper: str | None, keys: tuple[str, ...]) -> tuple[bool, ...]:
-    """For each text slot of a page whether it is neither marked nor fixed by
-    the wrapper."""
+def free_slots(wrapper: str | None, keys: tuple[str, ...]) -> tuple[int | None, ...]:
+    """For each text slot of a page its number, or null if it is marked or a
+    link.  Slots that the wrapper lacks are told apart by the tokens around."""
     page, places = grouped(keys)
-    fixed = [k == "#link" for k in page]
-    for kind, a, b, c, _ in align(_loaded(wrapper)["keys"], page) if wrapper else ():
+    names = [_number(page[max(k - 4, 0):k + 3]) for k in range(len(page))]
+    for kind, a, b, c, _ in align(_loaded(wrapper), page) if wrapper else ():
         if kind == "equal":
-            fixed[c:c + b - a] = _loaded(wrapper)["fixed"][a:b]
-    keep = [k[0] == "#" and k != "#marked" and not f for k, f in zip(page, fixed, strict=True)]
-    return tuple(keep[p] for p, k in zip(places, keys, strict=True) if k[0] == "#")
+            names[c:c + b - a] = range(a, b)
+    return tuple(None if k in ("#marked", "#link") else names[p] for p, k in zip(places, keys, strict=True) if k[0] == "#")
+
 
+def slot_texts(html: str, wrapper: str | None) -> tuple[int, set[tuple[int, int]]]:
+    """A number for all free text of a page, which copies share, and the pairs
+    of slot and text in it.  Text 0 stands for any."""
+    keys, texts, _ = tokens(html)
+    free = [(slot, text) for slot, text in zip(free_slots(wrapper, tuple(keys)), texts, strict=True) if slot is not None]
+    return _number(*(t for _, t in free)), {(s, _number(t)) for s, t in free} | {(s, 0) for s, _ in free}
 
-def extract(html: str | None, wrapper: str | None) -> str:
-    """The article of a page, a line for each block."""
+
+def extract(html: str | None, wrapper: str | None, fixed: Collection[tuple[int, int]] = ()) -> str:
+    """The article of a page, a line for each block, without the ``fixed``
+    pairs of slot and text."""
     keys, texts, articles = tokens(html or "")
-    free = [(t, a) for t, a, keep in zip(texts, articles, free_slots(wrapper, tuple(keys)), strict=True) if keep]
+    free = [(t, a) for t, a, slot in zip(texts, articles, free_slots(wrapper, tuple(keys)), strict=True)
+            if slot is not None and not (fixed and (slot, _number(t)) in fixed)]
     sizes = {0: 0}
     for text, article in free:
         sizes[article] = sizes.get(article, 0) + len(text)
@@ -244,6 +251,26 @@ def _sent_if_small(table: DataFrame, size: Column) -> DataFrame:
     return F.broadcast(table) if total <= SENT_BYTES else table
 
 
+def fixed_texts(pages: DataFrame) -> DataFrame:
+    """For each ``host`` the pairs of slot and text that belong to its template:
+    those on most of the distinct pages that have the slot.  ``pages`` has
+    ``host``, ``html`` and ``wrapper``."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(host, slot, text, page) for host, html, wrapper in zip(*(c.to_pylist() for c in batch.columns), strict=True)
+                    for page, pairs in [slot_texts(html, wrapper)] for slot, text in pairs]
+            columns = zip(*rows, strict=True) if rows else [()] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.string()] + [pa.int64()] * 3, strict=True)],
+                                             ["host", "slot", "text", "page"])
+
+    counts = (pages.select("host", "html", "wrapper").mapInArrow(run, "host string, slot long, text long, page long")
+              .distinct().groupBy("host", "slot", "text").count().where(F.col("count") >= LEAST_PAGES).checkpoint())
+    slots = counts.where("text = 0").select("host", "slot", F.col("count").alias("pages"))
+    return (counts.where("text <> 0").join(slots, ["host", "slot"]).where("2 * count > pages")
+            .groupBy("host").agg(F.collect_list(F.struct("slot", "text")).alias("fixed")).checkpoint())
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` for each row of ``pages``
     (``page_id``, ``url``, ``html``).  A null html gives an empty text; pages
@@ -259,15 +286,19 @@ def main_text(pages: DataFrame) -> DataFrame:
         return pd.DataFrame({"host": frame["host"].iloc[:1], "wrapper": [json.dumps(found)]})
 
     wrappers = drawn.groupBy("host").applyInPandas(learn, "host string, wrapper string").checkpoint()
+    wrappers = _sent_if_small(wrappers, F.length("host") + F.length("wrapper"))
+    fixed = fixed_texts(pages.where("html is not null").join(wrappers, "host"))
+    fixed = _sent_if_small(fixed, F.length("host") + 16 * F.size("fixed"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [extract(h, w) for h, w in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)]
+            texts = []
+            for html, wrapper, pairs in zip(*(batch.column(k).to_pylist() for k in (2, 3, 4)), strict=True):
+                texts.append(extract(html, wrapper, {(p["slot"], p["text"]) for p in pairs or ()}))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()),
                                               pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
 
-    wrappers = _sent_if_small(wrappers, F.length("host") + F.length("wrapper"))
-    return (pages.join(wrappers, "host", "left").select("page_id", "url", "html", "wrapper")
+    return (pages.join(wrappers, "host", "left").join(fixed, "host", "left").select("page_id", "url", "html", "wrapper", "fixed")
             .mapInArrow(run, "page_id long, url string, text string, n_chars long"))
 
 

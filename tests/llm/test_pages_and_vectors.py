@@ -120,6 +120,15 @@ def test_template_text_inside_an_article_goes(spark):
     assert texts_of(spark, pages) == {i: f"Head {i}\nStory {i}" for i in range(6)}
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    assert texts_of(spark, ["<h1>Copied</h1><p>Same story</p>"] * 8) == {i: "Copied\nSame story" for i in range(8)}
+
+
+def test_rare_template_text_goes(spark):
+    pages = [f"<h1>Head {i}</h1><p>Story {i}</p>" + "<table><tr><td>Read our letter</td></tr></table>" * (i % 40 == 0) for i in range(400)]
+    assert texts_of(spark, pages) == {i: f"Head {i}\nStory {i}" for i in range(400)}
+
+
 def test_ids_made_from_titles_hide_nothing():
     body = ("<h2 id='related-work'>Related work</h2><section id=search-algorithms><p>Trees</p></section>"
             "<div class='form-validation wide'><p>Checks</p></div>")
