@@ -36,10 +36,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies.  Rows that repeat an id and
-    text are copies too."""
-    kept = near_copies.near_copies(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    known = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return known.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    text are copies too; different texts that share an id are not.
+
+    Each pair of id and text gets a number that grows with the id.  The numbers
+    are written, so that they are the same whenever they are read.
+    """
+    pairs = (docs.where("doc_id is not null").withColumn("_text", F.xxhash64("text")).repartitionByRange("doc_id", "_text")
+             .dropDuplicates(["doc_id", "_text", "text"]).sortWithinPartitions("doc_id", "_text")
+             .withColumn("_number", F.monotonically_increasing_id()).drop("_text"))
+    folder = run_folder(spark, "numbered")
+    pairs.write.parquet(folder)
+    pairs = spark.read.schema(pairs.schema).parquet(folder)
+    kept = near_copies.near_copies(pairs, "_number").where("kept").select(F.col("doc_id").alias("_number"))
+    return pairs.join(kept, "_number", "left_semi").select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

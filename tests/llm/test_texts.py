@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 import sentencepiece
 
+import corpus_pipeline
 from rivulet.llm import languages, mixing, near_copies, resharding, sentence_pieces, toxicity
 from rivulet.llm.word_hashes import hashed_words
 
@@ -157,6 +158,14 @@ def test_shards_are_equal_and_keep_equal_texts_together(spark):
     assert all(len(p) == 1 for p in place.values())
 
 
+def test_texts_that_share_an_id_are_not_lost(spark):
+    rng = random.Random(14)
+    one, two = words(rng, 50), words(rng, 50)
+    docs = frame(spark, [(1, one), (5, one), (5, two), (5, two), (6, None), (6, None), (None, one)])
+    kept = corpus_pipeline.keep_one_copy(spark, docs, "").collect()
+    assert sorted(((r.doc_id or 0, r.text or "") for r in kept)) == sorted([(1, one), (5, two), (6, ""), (0, one)])
+
+
 def test_transfers_move_the_least():
     assert resharding.transfers({0: 10, 1: 2}, {0: 6, 1: 6}) == {(0, 0): 6, (0, 1): 4, (1, 1): 2}
 
