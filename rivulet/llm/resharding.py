@@ -123,14 +123,20 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int = NEW_SHARDS, id_col
     return rows.join(F.broadcast(docs.sparkSession.createDataFrame(plan)), ["old_shard", "_block"]).drop("_block")
 
 
-def rewrite_shards(resharded: DataFrame, folder: str, into_new_folder: bool = False) -> None:
-    """Write the shards that gain or lose documents, one folder for each; all
-    shards if the folder is new."""
-    if not into_new_folder:
-        moved = resharded.where("shard <> old_shard").select(F.explode(F.array("shard", "old_shard")).alias("shard"))
-        resharded = resharded.where(F.col("shard").isin([r[0] for r in moved.distinct().collect()]))
-    resharded.write.partitionBy("shard").mode("append" if into_new_folder else "overwrite").option(
-        "partitionOverwriteMode", "dynamic").parquet(folder)
+def rewrite_shards(resharded: DataFrame, old_folder: str, new_folder: str) -> DataFrame:
+    """All documents with their ``shard`` after a move.
+
+    ``old_folder`` has a folder for each old shard.  Only shards that gain or
+    lose documents are written, to ``new_folder``; the others are read where
+    they are.  Nothing is removed: old folders of changed and of emptied shards
+    are no longer read.
+    """
+    moved = resharded.where("shard <> old_shard").select(F.explode(F.array("shard", "old_shard")).alias("shard"))
+    changed = F.col("shard").isin([r[0] for r in moved.distinct().collect()])
+    rows = resharded.drop("old_shard")
+    rows.where(changed).write.partitionBy("shard").parquet(new_folder)
+    old, new = (rows.sparkSession.read.schema(rows.schema).parquet(folder) for folder in (old_folder, new_folder))
+    return old.where(~changed).unionByName(new)
 
 
 def numbered(rows: DataFrame, id_col: str = "doc_id") -> DataFrame:
@@ -149,14 +155,15 @@ def numbered(rows: DataFrame, id_col: str = "doc_id") -> DataFrame:
 
 
 def document_shards(spark: SparkSession, base: str) -> DataFrame:
-    """Moves all ``documents`` from 32 shards by text hash to 40 of equal
-    bytes, writes these, and returns where each document lies in them."""
+    """Writes all ``documents`` in 32 shards by text hash, moves them to 40 of
+    equal bytes, and returns where each document lies in them."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     folder = run_folder(spark, "shards")
-    rewrite_shards(reshard(docs, F.pmod(F.xxhash64(F.coalesce("text", F.lit("")), F.lit(1)), F.lit(OLD_SHARDS))), folder,
-                   into_new_folder=True)
     text = F.coalesce("text", F.lit(""))
-    written = spark.read.schema("doc_id long, text string, shard int").parquet(folder)
+    by_hash = F.pmod(F.xxhash64(text, F.lit(1)), F.lit(OLD_SHARDS)).cast("int")
+    docs.withColumn("shard", by_hash).write.partitionBy("shard").parquet(f"{folder}/old")
+    old = spark.read.schema("doc_id long, text string, shard int").parquet(f"{folder}/old").withColumnRenamed("shard", "old_shard")
+    written = rewrite_shards(reshard(old, F.col("old_shard")), f"{folder}/old", f"{folder}/new")
     rows = written.select("doc_id", text_bytes(F.col("text")).alias("size"), F.crc32(text).alias("text_crc32"), "shard")
     return numbered(rows).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                                  F.lit(None).cast("int").alias("grown_shard"))

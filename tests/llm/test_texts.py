@@ -2,6 +2,7 @@
 
 import os
 import random
+import uuid
 import zlib
 
 import numpy as np
@@ -12,6 +13,7 @@ import sentencepiece
 import corpus_pipeline
 from rivulet.llm import languages, mixing, near_copies, resharding, sentence_pieces, toxicity
 from rivulet.llm.word_hashes import hashed_words
+from rivulet.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, mix string"
 
@@ -158,6 +160,27 @@ def test_shards_are_equal_and_keep_equal_texts_together(spark):
     assert all(len(p) == 1 for p in place.values())
 
 
+def test_a_move_to_fewer_shards_keeps_each_document_once(spark):
+    rng = random.Random(12)
+    folder = f"{checkpoint_root(spark)}/shards-{uuid.uuid4().hex}"
+    docs = spark.createDataFrame([(i, words(rng, 20), i % 7) for i in range(700)], "doc_id long, text string, shard int")
+    docs.write.partitionBy("shard").parquet(f"{folder}/old")
+    old = docs.withColumnRenamed("shard", "old_shard")
+    rows = resharding.rewrite_shards(resharding.reshard(old, old.old_shard, 4), f"{folder}/old", f"{folder}/new").collect()
+    assert sorted(r.doc_id for r in rows) == list(range(700))
+    assert {r.shard for r in rows} == set(range(4))
+
+
+def test_only_changed_shards_are_written(spark):
+    folder = f"{checkpoint_root(spark)}/shards-{uuid.uuid4().hex}"
+    moves = spark.createDataFrame([(i, "x", i % 4, 1 if i % 4 == 3 else i % 4) for i in range(40)],
+                                  "doc_id long, text string, old_shard int, shard int")
+    moves.drop("shard").withColumnRenamed("old_shard", "shard").write.partitionBy("shard").parquet(f"{folder}/old")
+    rows = resharding.rewrite_shards(moves, f"{folder}/old", f"{folder}/new").collect()
+    assert {(r.doc_id, r.shard) for r in rows} == {(i, 1 if i % 4 == 3 else i % 4) for i in range(40)} and len(rows) == 40
+    assert {name for name in os.listdir(f"{folder}/new".removeprefix("file:")) if name.startswith("shard=")} == {"shard=1"}
+
+
 def test_texts_that_share_an_id_are_not_lost(spark):
     rng = random.Random(14)
     one, two = words(rng, 50), words(rng, 50)
