@@ -21,7 +21,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -36,8 +36,8 @@ from rivulet.sources.tables import read_table
 
 #: Longer texts are encoded in parts of about so many characters.
 PART = 1 << 17
-#: Texts whose pairs are counted together.
-TOGETHER = 512
+#: Texts that are aligned together.
+TOGETHER = 256
 #: Pairs with over this share of all links (one of so many) are looked up where
 #: the texts are; there are fewer than this.  Others are joined.
 FREQUENT = 300_000
@@ -53,12 +53,12 @@ MEASURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 class Tokenizer:
     """Encodes texts and knows the bytes of each id."""
 
-    def __init__(self, token_bytes: list[bytes], encode):
+    def __init__(self, token_bytes: list[bytes], encode: Callable[[str], np.ndarray]):
         self.token_bytes, self.encode = token_bytes, encode
         self.lengths = np.array([len(b) for b in token_bytes], np.int64)
 
-    def restores(self, ids: list[int], text: bytes) -> bool:
-        return b"".join(map(self.token_bytes.__getitem__, ids)) == text
+    def restores(self, ids: np.ndarray, text: bytes) -> bool:
+        return b"".join(map(self.token_bytes.__getitem__, ids.tolist())) == text
 
 
 @lru_cache(2)
@@ -76,7 +76,7 @@ def byte_level(path: str) -> Tokenizer:
     token_bytes = [b""] * (max(ranks.values()) + 1)
     for token, i in ranks.items():
         token_bytes[i] = token
-    return Tokenizer(token_bytes, lambda text: encoding.encode_ordinary(" " + text))
+    return Tokenizer(token_bytes, lambda text: encoding.encode_to_numpy(" " + text, disallowed_special=()))
 
 
 @lru_cache(2)
@@ -85,7 +85,7 @@ def pieces(path: str) -> Tokenizer:
     model = SentencePieceProcessor(model_file=path)
     token_bytes = [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
                    else model.id_to_piece(i).replace("▁", " ").encode() for i in range(model.vocab_size())]
-    return Tokenizer(token_bytes, lambda text: model.encode(text, num_threads=1))
+    return Tokenizer(token_bytes, lambda text: np.array(model.encode(text, num_threads=1), np.uint32))
 
 
 def parts(text: str, size: int = PART) -> Iterator[str]:
@@ -105,14 +105,14 @@ def parts(text: str, size: int = PART) -> Iterator[str]:
 
 def encode_both(text: str, a: Tokenizer, b: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
     """The ids of both tokenizers; none if one does not give the text back."""
-    found_a, found_b = [], []
-    for part in parts(text) if text else ():
+    found = []
+    for part in parts(text):
         ids_a, ids_b, raw = a.encode(part), b.encode(part), b" " + part.encode()
-        if not (a.restores(ids_a, raw) and b.restores(ids_b, raw)):
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        found_a += ids_a
-        found_b += ids_b
-    return np.array(found_a, np.int64), np.array(found_b, np.int64)
+        # byte-level tokens are stretches of the text, so their length is enough
+        if a.lengths[ids_a].sum() != len(raw) or not b.restores(ids_b, raw):
+            return np.zeros(0, np.uint32), np.zeros(0, np.uint32)
+        found.append((ids_a, ids_b))
+    return tuple(np.concatenate(ids) for ids in zip(*found, strict=True))
 
 
 def groups(ids_a: np.ndarray, ids_b: np.ndarray, a: Tokenizer, b: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
@@ -140,31 +140,49 @@ def links(ids_a: np.ndarray, ids_b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray
     left = np.repeat(np.arange(len(ids_a)), reach)
     right = np.arange(len(left)) - np.repeat(np.cumsum(reach) - reach, reach) + np.repeat(first_b[group_a], reach)
     pair, owners, times = ids_a[left] << SHIFT | ids_b[right], owner[group_a[left]], times_a[left] * times_b[right]
-    order = np.lexsort((pair, owners))
-    pair, owners, times = pair[order], owners[order], times[order]
-    new = np.ones(len(pair), bool)
-    new[1:] = (pair[1:] != pair[:-1]) | (owners[1:] != owners[:-1])
-    at = np.flatnonzero(new)
-    return owners[at], pair[at], np.add.reduceat(times, at) if len(at) else times
-
-
-def spelled_groups(ids_a: np.ndarray, ids_b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> str:
-    """``a1,a2|b1;a3|b2``: the ids of each group."""
-    out, at, to = [], 0, 0
-    a, b = list(map(str, ids_a.tolist())), list(map(str, ids_b.tolist()))
-    for i, j in zip(n_a.tolist(), n_b.tolist(), strict=True):
-        out.append(f"{a[at]}|{b[to]}" if i == j == 1 else f"{','.join(a[at:at + i])}|{','.join(b[to:to + j])}")
-        at, to = at + i, to + j
-    return ";".join(out)
-
-
-def _linked(batch: pa.RecordBatch, a: Tokenizer, b: Tokenizer) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``links`` of the written ids of several texts; owners are rows."""
-    raw_a, raw_b = batch.column("a").to_pylist(), batch.column("b").to_pylist()
+    key = owners << 2 * SHIFT | pair
+    if len(key) == times.sum():
+        key.sort()
+        at = np.flatnonzero(np.diff(key, prepend=-1))
+        times = np.diff(at, append=len(key))
+        key = key[at]
+    else:
+        key, place = np.unique(key, return_inverse=True)
+        times = np.bincount(place, times, len(key)).astype(np.int64)
+    return key >> 2 * SHIFT, key & (1 << 2 * SHIFT) - 1, times
+
+
+class Speller:
+    """Writes groups as ``a1,a2|b1;a3|b2``."""
+
+    def __init__(self, a: Tokenizer, b: Tokenizer):
+        self.ends = [len(a.lengths), len(b.lengths)]
+        self.names = [b"%d%s" % (i, mark) for n, marks in zip(self.ends, ((b",", b"|"), (b",", b";")), strict=True)
+                      for mark in marks for i in range(n)]
+
+    def digests(self, ids_a: np.ndarray, ids_b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, tokens: list[int]) -> list[str]:
+        """SHA-256 of the groups of texts with so many tokens each; '' without any."""
+        to_a, to_b = np.cumsum(n_a), np.cumsum(n_b)
+        size_a, size_b = self.ends
+        name_a, name_b = ids_a.copy(), ids_b + 2 * size_a
+        name_a[to_a - 1] += size_a
+        name_b[to_b - 1] += size_b
+        order = np.empty(len(ids_a) + len(ids_b), np.int64)
+        order[np.arange(len(ids_a)) + np.repeat(to_b - n_b, n_a)] = name_a
+        order[np.arange(len(ids_b)) + np.repeat(to_a, n_b)] = name_b
+        spelled, out, at = list(map(self.names.__getitem__, order.tolist())), [], 0
+        for n in tokens:
+            out.append(hashlib.sha256(b"".join(spelled[at:at + n])[:-1]).hexdigest() if n else "")
+            at += n
+        return out
+
+
+def _aligned(raw_a: list[bytes], raw_b: list[bytes], a: Tokenizer, b: Tokenizer) -> tuple[np.ndarray, ...]:
+    """Ids of several texts, numbers of tokens in each group, and the text of each group."""
     ids_a, ids_b = (np.frombuffer(b"".join(raw), "<u4").astype(np.int64) for raw in (raw_a, raw_b))
     n_a, n_b = groups(ids_a, ids_b, a, b)
     row_of = np.repeat(np.arange(len(raw_a)), [len(r) // 4 for r in raw_a])
-    return links(ids_a, ids_b, n_a, n_b, row_of[np.cumsum(n_a) - 1])
+    return ids_a, ids_b, n_a, n_b, row_of[np.cumsum(n_a) - 1]
 
 
 def align(docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -183,39 +201,34 @@ def align(docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_id", tex
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = byte_level(a_file), pieces(b_file)
+        speller = Speller(a, b)
         for batch in batches:
-            for at in range(0, batch.num_rows, 128):
-                some, out = batch.slice(at, 128), []
-                for t in some.column("text").to_pylist():
-                    ids_a, ids_b = encode_both(t, a, b)
-                    n_a, n_b = groups(ids_a, ids_b, a, b)
-                    digest = hashlib.sha256(spelled_groups(ids_a, ids_b, n_a, n_b).encode()).hexdigest() if len(ids_a) else ""
-                    out.append((len(ids_a), len(ids_b), len(n_a), int((n_a * n_b).sum()), digest,
-                                ids_a.astype("<u4").tobytes(), ids_b.astype("<u4").tobytes()))
-                columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), [pa.int64()] * 4 + [pa.string()] + [pa.binary()] * 2, strict=True)]
+            for at in range(0, batch.num_rows, TOGETHER):
+                some = batch.slice(at, TOGETHER)
+                n, ids = some.num_rows, [encode_both(t, a, b) for t in some.column("text").to_pylist()]
+                raw_a, raw_b = ([i[k].astype("<u4").tobytes() for i in ids] for k in (0, 1))
+                ids_a, ids_b, n_a, n_b, owner = aligned = _aligned(raw_a, raw_b, a, b)
+                sizes = [[len(r) // 4 for r in raw] for raw in (raw_a, raw_b)]
+                row, pair, _ = links(*aligned)
+                pair, place = np.unique(pair, return_inverse=True)
+                docs_of = np.bincount(place, some.column("copies").to_numpy()[row], len(pair)).astype(np.int64)
+                # the pairs of all these texts stand with the first
+                bounds = pa.array([0, *[len(pair)] * n], pa.int32())
+                counts = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays([pa.array(pair), pa.array(docs_of)], ["pair", "docs"]))
                 yield pa.RecordBatch.from_arrays(
-                    [some.column("key_a"), some.column("key_b"), some.column("copies"), *columns],
-                    ["key_a", "key_b", "copies", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "a", "b"])
+                    [some.column("key_a"), some.column("key_b"), *(pa.array(x, pa.int64()) for x in sizes),
+                     pa.array(np.bincount(owner, minlength=n)), pa.array(np.bincount(owner, n_a * n_b, n).astype(np.int64)),
+                     pa.array(speller.digests(ids_a, ids_b, n_a, n_b, [x + y for x, y in zip(*sizes, strict=True)])),
+                     pa.array(raw_a), pa.array(raw_b), counts],
+                    ["key_a", "key_b", *MEASURES[:4], "groups_sha256", "a", "b", "pairs"])
 
     folder = run_folder(spark, "token_alignment")
     (rows.where("text <> ''").groupBy("text").agg(F.count("*").alias("copies")).select(*key, "copies", "text")
-     .mapInArrow(encoded, "key_a long, key_b long, copies long, n_a long, n_b long, n_groups long, n_links long, "
-                          "groups_sha256 string, a binary, b binary")
+     .mapInArrow(encoded, "key_a long, key_b long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
+                          "a binary, b binary, pairs array<struct<pair: long, docs: long>>")
      .write.option("compression", "zstd").parquet(f"{folder}/texts"))
     texts = spark.read.parquet(f"{folder}/texts")
-
-    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = byte_level(a_file), pieces(b_file)
-        for batch in batches:
-            for at in range(0, batch.num_rows, TOGETHER):
-                some = batch.slice(at, TOGETHER)
-                owner, pair, _ = _linked(some, a, b)
-                pair, place = np.unique(pair, return_inverse=True)
-                docs_of = np.bincount(place, some.column("copies").to_numpy()[owner], len(pair)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(docs_of)], ["pair", "docs"])
-
-    (texts.where("n_a > 0").select("copies", "a", "b").mapInArrow(counted, "pair long, docs long")
-     .groupBy("pair").agg(F.sum("docs").alias("docs")).write.parquet(f"{folder}/pairs"))
+    (texts.select(F.inline("pairs")).groupBy("pair").agg(F.sum("docs").alias("docs")).write.parquet(f"{folder}/pairs"))
     pairs = spark.read.parquet(f"{folder}/pairs")
     # one row for each id of A's vocabulary
     best = pairs.groupBy(F.shiftright("pair", SHIFT).alias("id")).agg(F.max("docs").alias("most"))
@@ -232,7 +245,7 @@ def align(docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_id", tex
         for batch in batches:
             for at in range(0, batch.num_rows, TOGETHER):
                 some = batch.slice(at, TOGETHER)
-                owner, pair, times = _linked(some, a, b)
+                owner, pair, times = links(*_aligned(some.column("a").to_pylist(), some.column("b").to_pylist(), a, b))
                 place = np.minimum(np.searchsorted(known, pair), max(len(known) - 1, 0))
                 here = known[place] == pair if len(known) else np.zeros(len(pair), bool)
                 place, n = place[here], some.num_rows
@@ -253,7 +266,7 @@ def align(docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_id", tex
     sums = (looked_up.join(rare, "pair", "left").groupBy("key_a", "key_b")
             .agg(F.sum(F.col("n_best") + F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),
                  F.sum(F.col("count_sum") + F.coalesce(F.col("times") * F.col("docs"), F.lit(0))).alias("count_sum")))
-    measures = texts.drop("a", "b", "copies").join(sums, ["key_a", "key_b"], "left")
+    measures = texts.drop("a", "b", "pairs").join(sums, ["key_a", "key_b"], "left")
     return (rows.select("doc_id", *key).join(measures, ["key_a", "key_b"], "left")
             .select("doc_id", *(F.coalesce(m, F.lit(0)).alias(m) for m in MEASURES),
                     F.coalesce("groups_sha256", F.lit("")).alias("groups_sha256")))
