@@ -5,17 +5,15 @@ failure calls it again with the same id and the same rows, so every output
 of a batch is written to its own ``batch_id=<n>`` folder with overwrite:
 the replay replaces what a failed attempt left instead of adding to it.
 
-``UpsertTable`` keeps a keyed table current: each batch appends its latest
-row per key as a changelog batch, then rewrites only the key buckets that
-batch touched (last arrival per key wins, tombstones remove the key).
-Readers take the newest complete version of each bucket.
+Tables that a stream keeps current are ``RunTable``s: each batch appends a run
+of its own changes, and runs are merged now and then.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.sources.tables import latest_per_key
@@ -63,72 +61,74 @@ def fan_out(outputs: dict[str, Callable[[DataFrame], DataFrame]], folder: str,
     return run
 
 
-class UpsertTable:
-    """A keyed table kept current from a stream of changes.
+class RunTable:
+    """A table kept current from the changes of micro-batches.
 
-    Rows are placed in ``buckets`` hash buckets of their key.  Batch ``n``
-    appends its latest row per key to ``changes/batch_id=n`` and then writes
-    new versions of only the buckets its changes touch to
-    ``versions/batch_id=n/_bucket=b``: each is the previous version of that
-    bucket merged with the batch's rows (last arrival per key wins; the
-    latest row of a deleted key is kept as a tombstone).  A batch therefore
-    costs its own changes plus the buckets they touch, never the whole
-    table.  A replay of batch ``n`` sees the same rows and overwrites the
-    same folder.  Readers take, per bucket, the newest complete version.
+    Batch ``n`` writes its changes as run ``n-n``.  Whenever ``n + 1`` is a
+    multiple of a power of two, the runs of so many last batches are merged into
+    one.  A change is thus written again as often as the number of batches
+    doubles, and a reader merges only a few runs.  A batch that is replayed
+    writes the same runs again.  Runs that a longer one covers stay, so readers
+    that still use them are not disturbed.
+
+    ``merge`` reduces changes to one row for each key, and gives the same
+    whether it is applied to all rows or to merged parts of them.
     """
 
-    def __init__(self, folder: str, keys: Sequence[str], order: str = "seq",
-                 deleted: str | None = "deleted", buckets: int = 64):
-        self.folder = folder.rstrip("/")
-        self.keys = list(keys)
-        self.order = order
-        self.deleted = deleted
-        self.buckets = buckets
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
-
-    def _versions(self, spark: SparkSession, before: int | None = None) -> dict[int, str]:
-        """Path of the newest complete version of each bucket, among the
-        batches below ``before`` (all when None)."""
-        fs, _ = _fs(spark, self.folder)
-        newest: dict[int, str] = {}
-        root = f"{self.folder}/versions"
-        for i in batch_folders(spark, root):
-            if before is not None and i >= before:
-                continue
-            for st in fs.listStatus(_fs(spark, f"{root}/batch_id={i}")[1]):
-                name = st.getPath().getName()
-                if name.startswith("_bucket="):
-                    newest[int(name.split("=", 1)[1])] = st.getPath().toString()
-        return newest
-
-    def batch_function(self):
-        def run(batch: DataFrame, batch_id: int) -> None:
-            spark = batch.sparkSession
-            valid = batch
-            for k in self.keys:
-                valid = valid.where(F.col(k).isNotNull())
-            changes = latest_per_key(valid, self.keys, self.order).withColumn("_bucket", self._bucket())
-            write_batch(changes, f"{self.folder}/changes", batch_id)
-            fresh = spark.read.parquet(f"{self.folder}/changes/batch_id={batch_id}")
-            touched = {r[0] for r in fresh.select("_bucket").distinct().collect()}
-            previous = self._versions(spark, before=batch_id)
-            paths = [path for b, path in previous.items() if b in touched]
-            merged = fresh.drop("_bucket")
-            if paths:
-                # version folders are read as roots, so they carry no _bucket column
-                merged = spark.read.parquet(*paths).unionByName(merged, allowMissingColumns=True)
-            compacted = latest_per_key(merged, self.keys, self.order).withColumn("_bucket", self._bucket())
-            write_batch(compacted, f"{self.folder}/versions", batch_id, partition_by=["_bucket"])
-        return run
+    def __init__(self, folder: str, merge: Callable[[DataFrame], DataFrame]):
+        self.folder, self.merge = folder.rstrip("/"), merge
+
+    def runs(self, spark: SparkSession, first: int = 0, last: int | None = None, longest: int | None = None) -> list[str]:
+        """Complete runs that cover the batches from ``first`` to ``last``,
+        the longest first choice among those of at most ``longest`` batches."""
+        fs, root = _fs(spark, f"{self.folder}/runs")
+        found = []
+        for status in fs.listStatus(root) if fs.exists(root) else []:
+            a, b = map(int, status.getPath().getName().split("-"))
+            within = a >= first and (last is None or b <= last) and (longest is None or b - a < longest)
+            if within and fs.exists(status.getPath().suffix("/_SUCCESS")):
+                found.append((a, -b, status.getPath().toString()))
+        chosen, covered = [], first - 1
+        for a, minus_b, path in sorted(found):
+            if a > covered:
+                chosen.append(path)
+                covered = -minus_b
+        return chosen
+
+    def add(self, changes: DataFrame, batch_id: int) -> None:
+        """Write the changes of a batch, then merge runs that are due."""
+        spark, size = changes.sparkSession, 1
+        rows = self.merge(changes)
+        while True:
+            rows.write.mode("overwrite").parquet(f"{self.folder}/runs/{batch_id + 1 - size}-{batch_id}")
+            if (batch_id + 1) % (2 * size):
+                return
+            parts = self.runs(spark, batch_id + 1 - 2 * size, batch_id, size)
+            rows, size = self.merge(self._read(spark, parts)), 2 * size
+
+    @staticmethod
+    def _read(spark: SparkSession, paths: list[str]) -> DataFrame:
+        return spark.read.parquet(*paths)
 
     def current(self, spark: SparkSession) -> DataFrame:
-        """The table after the newest versions of all buckets, tombstoned keys removed."""
-        paths = list(self._versions(spark).values())
+        """The table after all complete batches."""
+        paths = self.runs(spark)
         if not paths:
-            raise FileNotFoundError(f"no compacted table under {self.folder}")
-        t = spark.read.parquet(*paths)
-        if self.deleted:
-            t = t.where(~F.coalesce(F.col(self.deleted), F.lit(False))).drop(self.deleted)
-        return t
+            raise FileNotFoundError(f"no batch has been written under {self.folder}")
+        return self.merge(self._read(spark, paths))
+
+
+class UpsertTable(RunTable):
+    """A keyed table: the last arrival of a key wins, tombstones remove it, and
+    changes without a key are left out."""
+
+    def __init__(self, folder: str, keys: Sequence[str], order: str = "seq", deleted: str | None = "deleted"):
+        self.keys, self.order, self.deleted = list(keys), order, deleted
+        super().__init__(folder, lambda rows: latest_per_key(rows.dropna(subset=self.keys), self.keys, self.order))
+
+    def batch_function(self) -> Callable[[DataFrame, int], None]:
+        return self.add
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        rows = super().current(spark)
+        return rows.where(~F.coalesce(F.col(self.deleted), F.lit(False))).drop(self.deleted) if self.deleted else rows

@@ -13,6 +13,7 @@ from rivulet.plans import loans, members, page_views, retail, sensors, trades
 from rivulet.plans.reference import SAME_RESULT_AS, reference_sql
 from rivulet.streaming import jobs
 from rivulet.streaming.sinks import read_batches
+from rivulet.streaming.staff_sales import sales_by_department
 from rivulet.streaming.state import rollup_lookup
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
@@ -159,22 +160,40 @@ def test_retail_flow_drops_copies_split_across_batches(spark, work):
     assert sorted(r.seq for r in masked.select("seq").collect()) == [1, 2, 3]
 
 
-def test_upsert_table_rewrites_only_touched_buckets(spark, work):
+def test_upsert_table_writes_in_proportion_to_changes(spark, work):
     from rivulet.streaming.sinks import UpsertTable
-    table = UpsertTable(f"{work}/t", ["k"], "seq", "deleted", buckets=16)
-    run = table.batch_function()
+    table = UpsertTable(f"{work}/t", ["k"], "seq", "deleted")
     schema = "k string, seq long, v int, deleted boolean"
     first = [(f"k{i}", i, i, False) for i in range(40)] + [(None, 99, 0, False)]
-    run(spark.createDataFrame(first, schema), 0)
-    # one key updated, one deleted, in the next batch; then that batch is replayed
+    table.add(spark.createDataFrame(first, schema), 0)
+    # one key updated, one deleted; the batch is replayed
     second = spark.createDataFrame([("k3", 100, -3, False), ("k7", 101, None, True)], schema)
-    run(second, 1)
-    run(second, 1)
-    buckets_1 = [n for n in os.listdir(f"{work}/t/versions/batch_id=1") if n.startswith("_bucket=")]
-    buckets_0 = [n for n in os.listdir(f"{work}/t/versions/batch_id=0") if n.startswith("_bucket=")]
-    assert 1 <= len(buckets_1) <= 2 < len(buckets_0)
-    want = [(f"k{i}", i, i) for i in range(40) if i not in (3, 7)] + [("k3", 100, -3)]
+    table.add(second, 1)
+    table.add(second, 1)
+    table.add(spark.createDataFrame([("k7", 50, 7, False), ("k8", 102, 8, False)], schema), 2)
+    want = [(f"k{i}", i, i) for i in range(40) if i not in (3, 7, 8)] + [("k3", 100, -3), ("k8", 102, 8)]
     assert_same_rows(rows_of(table.current(spark).select("k", "seq", "v")), want)
+    assert sorted(os.listdir(f"{work}/t/runs")) == ["0-0", "0-1", "1-1", "2-2"]
+    assert spark.read.parquet(f"{work}/t/runs/2-2").count() == 2
+    # without the merged run its parts are read
+    os.rename(f"{work}/t/runs/0-1/_SUCCESS", f"{work}/t/runs/0-1/unfinished")
+    assert_same_rows(rows_of(table.current(spark).select("k", "seq", "v")), want)
+
+
+@pytest.mark.parametrize("ahead", ["purchases", "employees", None])
+def test_staff_sales_do_not_depend_on_which_stream_is_ahead(spark, duck, odd, work, ahead):
+    src = f"{work}/in"
+    for name in ("purchases", "employees"):
+        split_table(odd, name, src, 4, first={None: 2, name: 4}.get(ahead, 1), mixed=True)
+    jobs.staff_sales_stream(spark, src, f"{work}/job", max_files=2)
+    for name in ("purchases", "employees"):
+        split_table(odd, name, src, 4, mixed=True)
+    totals, matches = jobs.staff_sales_stream(spark, src, f"{work}/job", max_files=2)
+    assert_matches_sql(sales_by_department(totals.current(spark)), duck(odd), reference_sql("streaming_staff_sales"))
+    state = matches.current(spark)
+    bought = len({r["seq"] for r in pq.read_table(f"{odd}/purchases.parquet", columns=["seq"]).to_pylist()})
+    credited = sum(r.purchase_count for r in sales_by_department(totals.current(spark)).collect())
+    assert state.count() == bought and state.where("matched").count() == credited
 
 
 def exact_window_counts(odd):
