@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.columns import decode_utf8, parse_utc, round_half_even_2
+from rivulet.functions.columns import decode_utf8, parse_utc, round_half_even_2, utc_date_of_ts
 from rivulet.sources.payloads import (JSON_TOPICS, field, header_int, is_object,
                                       json_failure_reason, topic_records, with_json)
 from rivulet.sources.protobuf import decode_trade
@@ -200,7 +200,12 @@ def _first_member(doc: str, names: list[str]) -> Column:
 
 def user_event_dispatch(spark: SparkSession, base: str) -> DataFrame:
     """User events split by union member: purchase, login or search."""
-    r = with_json(topic_records(spark, base, "user-events")).where("doc_is_object")
+    return user_events(topic_records(spark, base, "user-events"))
+
+
+def user_events(raw: DataFrame) -> DataFrame:
+    """The fields of user-event records (batch or streaming)."""
+    r = with_json(raw).where("doc_is_object")
     member = _first_member("doc", ["purchase_event", "login_event", "search_event"])
     d = r.withColumn("_m", member)
 
@@ -376,3 +381,22 @@ def trade_protobuf_to_json(spark: SparkSession, base: str) -> DataFrame:
                     F.col("t.timestamp_ms").alias("timestamp"))
     return d.select("seq", decode_utf8("key").alias("key"), "ts",
                     F.when(F.col("value").isNotNull(), F.to_json(body)).alias("value_json"))
+
+
+def landed_or_not(raw: DataFrame) -> DataFrame:
+    """Raw records with ``landing_day`` and the ``reason`` why the jobs of their
+    topic cannot use them; null for those that they can, and for deletion markers."""
+    topic = F.col("topic")
+    r = with_json(raw.withColumn("_json", F.when(topic.isin(*JSON_TOPICS), F.col("value"))), "_json", "_doc")
+    members = {"user-events": ["purchase_event", "login_event", "search_event"], "transport-events": ["truck", "plane", "delivery"]}
+    currencies = {"fx-payments": list(FX_RATES_TO_USD), "beer-purchases": BEER_CURRENCIES}
+    currency = field("_doc", "$.currency", "string")
+    broken = F.coalesce(json_failure_reason("_json"), F.when(F.col("_json").isNotNull() & ~F.col("_doc_is_object"), F.lit("shape")))
+    for name, choices in members.items():
+        broken = F.coalesce(broken, F.when((topic == name) & F.col("_json").isNotNull() & _first_member("_doc", choices).isNull(), F.lit("member")))
+    for name, known in currencies.items():
+        accepted = F.coalesce(currency.isin(*known), F.lit(False))
+        broken = F.coalesce(broken, F.when((topic == name) & F.col("_json").isNotNull() & ~accepted, F.lit("currency")))
+    message = decode_trade(F.when(topic == "stock-trades-pb", F.col("value")))
+    return (r.withColumn("reason", F.coalesce(broken, F.when(~message["ok"], F.lit("malformed"))))
+            .withColumn("landing_day", utc_date_of_ts("ts")).drop("_json", "_doc", "_doc_is_object"))

@@ -15,6 +15,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rivulet.sources.tables import table_path
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def filesystem(spark: SparkSession, path: str):
     """Hadoop file system and path object for ``path`` (any scheme)."""
@@ -47,10 +50,23 @@ def read_stream(spark: SparkSession, base: str, name: str, max_files: int | None
     return reader.parquet(folder)
 
 
+def start(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Start a query that keeps its state in RocksDB, on local disk and in the
+    checkpoint, instead of in memory.  A query takes over the settings when it
+    starts; the session gets its own back."""
+    conf = SparkSession.getActiveSession().conf
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.option("checkpointLocation", checkpoint).start()
+    finally:
+        conf.unset(STATE_STORE) if before is None else conf.set(STATE_STORE, before)
+
+
 def run_to_end(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Process everything available now from the checkpoint's position, in
     as many micro-batches as the source limits allow, then stop."""
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    q = start(writer.trigger(availableNow=True), checkpoint)
     q.awaitTermination()
     return q
 
