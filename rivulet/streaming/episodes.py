@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from rivulet.streaming.arrivals import ArrivalLog
+from rivulet.streaming.replay import ReplayedLog
 
 EPISODE_SCHEMA = ("key string, start_seq bigint, reading_count int, reason string, "
                   "start_time bigint, end_time bigint, readings array<double>, "
@@ -80,3 +81,58 @@ class EpisodeProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class TimedEpisodes:
+    """The rule for the readings of one log partition in ``seq`` order: as above
+    for each key, but an episode also ends (``timeout``) once its last reading
+    lies more than ``timeout_ms`` below the partition's highest time so far.
+
+    Known between records are that time and the open episodes.
+    """
+
+    START = (-(1 << 63), {})
+
+    def __init__(self, threshold: float, every: int, timeout_ms: int):
+        self.threshold, self.every, self.timeout_ms = threshold, every, timeout_ms
+
+    def __call__(self, known: tuple, records: Iterator[tuple]) -> tuple[dict[tuple, tuple], tuple]:
+        stream_time, open_episodes = known[0], dict(known[1])
+        earliest, rows = min((e[2] for e in open_episodes.values()), default=0), {}
+
+        def emit(key: str, reason: str, start_seq: int, start_time: int, end_time: int, values: tuple) -> None:
+            rows[key, start_seq, len(values), reason] = (start_time, end_time, values, sum(values) / len(values))
+
+        for seq, key, ts, reading in records:
+            stream_time = max(stream_time, ts)
+            if open_episodes and earliest < stream_time - self.timeout_ms:
+                for idle in [k for k, e in open_episodes.items() if e[2] < stream_time - self.timeout_ms]:
+                    emit(idle, "timeout", *open_episodes.pop(idle))
+                earliest = min((e[2] for e in open_episodes.values()), default=0)
+            if not reading < self.threshold:
+                start_seq, start_time, _, values = open_episodes.get(key, (seq, ts, ts, ()))
+                earliest = min(earliest, ts) if open_episodes else ts
+                open_episodes[key] = episode = (start_seq, start_time, ts, (*values, reading))
+                if len(episode[3]) % self.every == 0:
+                    emit(key, "fifth", *episode)
+            elif key in open_episodes:
+                emit(key, "closed", *open_episodes.pop(key))
+        return rows, (stream_time, open_episodes)
+
+
+class EpisodeAlertProcessor(StatefulProcessor):
+    """Emits changed episode rows per log partition."""
+
+    def __init__(self, threshold: float = 45.0, every: int = 5, timeout_ms: int = 10_000):
+        self.rule = TimedEpisodes(threshold, every, timeout_ms)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.log = ReplayedLog(handle, {"key": "string", "ts_ms": "bigint", "reading": "double"}, self.rule, TimedEpisodes.START)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        out = list(self.log.add(pd.concat(list(rows))))
+        if out:
+            yield pd.DataFrame(out, columns=_COLUMNS)
+
+    def close(self) -> None:
+        pass

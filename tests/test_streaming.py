@@ -108,6 +108,19 @@ def test_episode_stream_matches_batch_and_resumes_open_runs(spark, odd, work, mi
     assert_same_rows(rows_of(got), rows_of(want))
 
 
+@pytest.mark.parametrize("mixed", [False, True])
+def test_episode_alert_stream_matches_batch_across_restart(spark, odd, work, mixed, monkeypatch):
+    src = f"{work}/in"
+    split_table(odd, "sensor_readings", src, 6, first=2, mixed=mixed)
+    jobs.episode_alert_stream(spark, src, f"{work}/job", max_files=1)
+    split_table(odd, "sensor_readings", src, 6, mixed=mixed)
+    out = jobs.episode_alert_stream(spark, src, f"{work}/job", max_files=2)
+    want = sensors.sensor_episode_alerts(spark, odd)
+    got = jobs.current_episodes(spark, out).select(*want.columns)
+    assert {r.reason for r in got.select("reason").distinct().collect()} == {"fifth", "closed", "timeout"}
+    assert_same_rows(rows_of(got), rows_of(want))
+
+
 @pytest.mark.parametrize("mixed", [False, True])
 def test_differential_stream_matches_batch_across_restart(spark, odd, work, mixed):
     src = f"{work}/in"
