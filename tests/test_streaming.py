@@ -12,6 +12,7 @@ import pytest
 from rivulet.plans import loans, members, page_views, retail, sensors, trades
 from rivulet.plans.reference import SAME_RESULT_AS, reference_sql
 from rivulet.streaming import jobs
+from rivulet.streaming.alerts import current_alerts
 from rivulet.streaming.sinks import read_batches
 from rivulet.streaming.staff_sales import sales_by_department
 from rivulet.streaming.state import rollup_lookup
@@ -133,6 +134,17 @@ def test_differential_stream_matches_batch_across_restart(spark, odd, work, mixe
     assert_same_rows(rows_of(got), rows_of(want))
 
 
+@pytest.mark.parametrize("mixed", [False, True])
+def test_stock_alert_stream_matches_batch_across_restart(spark, odd, work, mixed):
+    src = f"{work}/in"
+    split_table(odd, "trades", src, 3, first=1, mixed=mixed)
+    jobs.stock_alert_stream(spark, src, f"{work}/job", max_files=1, tick_ms=86_400_000)
+    split_table(odd, "trades", src, 3, mixed=mixed)
+    out = jobs.stock_alert_stream(spark, src, f"{work}/job", max_files=2, tick_ms=86_400_000)
+    want = trades.stock_performance_alerts(spark, odd, tick_ms=86_400_000)
+    assert_same_rows(rows_of(current_alerts(spark.read.parquet(out))), rows_of(want))
+
+
 def test_promotion_stream_join_matches_batch(spark, odd, work):
     src = f"{work}/in"
     split_table(odd, "coffee_orders", src, 3)
