@@ -42,11 +42,13 @@ SENT_BYTES = 32 << 20
 #: Distinct pages that must have a text in a slot before it counts as fixed.
 LEAST_PAGES = 4
 
+# every alternative runs to its end or to the end of the page, and never goes
+# back, so that broken markup takes no longer than other markup
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|title|select|svg|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?/][^>]*>", re.S | re.I)
+    r"|<(?P<raw>script|style|noscript|template|textarea|title|select|svg|iframe)\b[^>]*+(?:>|\Z).*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*+)(?P<rest>(?:[^>\"']|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)"
+    r"|<[!?/][^>]*+(?:>|\Z)", re.S | re.I)
 _MARKS = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: Tags inside a block.

@@ -5,6 +5,7 @@ import hashlib
 import json
 import math
 import random
+import time
 import uuid
 
 import numpy as np
@@ -143,3 +144,10 @@ def test_wrapper_has_repeated_groups_and_optional_parts():
     assert wrapper["keys"] == ["<ul>", "<li>", "#text", "</li>", "</ul>", "<p>", "#text", "</p>"]
     assert wrapper["seen"] == [6] * 5 + [3] * 3
     assert json.loads(json.dumps(wrapper)) == wrapper
+
+
+@pytest.mark.parametrize("broken", ["<a", "<script", "<!", "<p title=\"", "<a href='x", "</", "<svg>"])
+def test_broken_markup_takes_no_longer_than_other_markup(broken):
+    began = time.monotonic()
+    keys, texts, _ = main_text.tokens("<p>Before</p>" + broken * (1_000_000 // len(broken)))
+    assert time.monotonic() - began < 20 and "Before" in texts
