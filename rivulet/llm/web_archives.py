@@ -32,6 +32,8 @@ LEAST_SHARED = 1000
 RANGE = 8 << 20
 #: Bytes read at once.
 CHUNK = 1 << 20
+#: Tasks that read archives at most; with more ranges each reads several.
+MOST_TASKS = 10_000
 MAGIC = b"\x1f\x8b\x08"
 _ID = "urn:page:"
 
@@ -49,7 +51,7 @@ def record(page_id: int | None, url: str | None, payload: bytes, digest: str, re
              f"WARC-Payload-Digest: sha1:{base64.b32encode(bytes.fromhex(digest)).decode()}",
              f"X-Payload-Length: {len(payload)}", "Content-Type: text/html", f"Content-Length: {len(body)}"]
     if url is not None:
-        lines.append(f"WARC-Target-URI: {quote(url, safe=':/?#[]@!$&()*+,;=%')}")
+        lines.append(f"WARC-Target-URI: {quote(url, safe=':/?#[]@!$&()*+,;=')}")
     if refers_to is not None:
         lines += [f"WARC-Refers-To: <{_ID}{refers_to}>",
                   "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
@@ -182,7 +184,8 @@ def read_archives(files: DataFrame) -> DataFrame:
                         rows = []
             yield pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    return (ranges.repartition(F.col("path"), F.col("low"))
+    # a stated number keeps Spark from joining the small rows of all ranges in one task
+    return (ranges.repartition(min(max(ranges.count(), 1), MOST_TASKS), "path", "low")
             .mapInPandas(read, "page_id long, url string, html string, payload_bytes long, payload_digest string, "
                                "record_type string, refers_to long"))
 

@@ -10,6 +10,7 @@ import uuid
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rivulet.llm import cover_search, main_text, vector_links, web_archives
 from rivulet.llm.components import components
@@ -76,12 +77,15 @@ def test_archives_give_back_pages(spark, monkeypatch, span):
     monkeypatch.setattr(web_archives, "RANGE", span)
     same = "<p>same é</p>" * 100
     inner = gzip.compress(b"WARC/none").decode("latin1")  # content that looks like the start of a member
-    pages = [(i, f"https://a.example/{i}?q=é", f"<p>{i}</p>" * random.Random(i).randint(0, 400)) for i in range(40)]
+    pages = [(i, f"https://a.example/{i}?q=é%20b%2Fc", f"<p>{i}</p>" * random.Random(i).randint(0, 400)) for i in range(40)]
     pages += [(50, "u", same), (51, None, same), (52, "u", same), (60, "u", "small"), (61, "u", "small"), (62, "u", None), (63, "u", inner)]
     folder = f"{checkpoint_root(spark)}/archives-{uuid.uuid4().hex}"
     files = web_archives.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), folder)
-    rows = {r.page_id: r for r in web_archives.read_archives(files).collect()}
+    read = web_archives.read_archives(files)
+    rows = {r.page_id: r for r in read.collect()}
     assert len(rows) == len(pages)
+    if span < 1000:
+        assert read.select(F.spark_partition_id()).distinct().count() > 5
     for i, url, html in pages:
         payload = (html or "").encode()
         revisit = i in (50, 51)
