@@ -184,7 +184,10 @@ def school_event_fields(spark: SparkSession, base: str) -> DataFrame:
     """Student id and email and the professor's other classes from nested JSON."""
     r = with_json(topic_records(spark, base, "school-events")).where("doc_is_object")
     suggested = field("doc", "$.event.class.professor.other_classes", "array<string>")
-    return r.select("seq", field("doc", "$.event.student.id", "bigint").alias("student_id"),
+    # a cast would take true for 1
+    is_flag = F.schema_of_variant(field("doc", "$.event.student.id", "variant")) == "BOOLEAN"
+    student_id = F.when(~is_flag, field("doc", "$.event.student.id", "bigint"))
+    return r.select("seq", student_id.alias("student_id"),
                     field("doc", "$.event.student.email", "string").alias("student_email"),
                     suggested.alias("suggested"), F.get(suggested, 0).alias("first_suggested"))
 

@@ -71,3 +71,12 @@ def test_profiles_are_readable_by_name_and_survive_a_restart(spark, odd, tmp_pat
     assert_same_rows(rows_of(now), profiles(spark, odd))
     lost = ingest.user_event_dispatch(spark, odd).where("event_type is null or user_id is null")
     assert read_batches(spark, f"{tmp_path}/job/quarantine").count() == lost.count()
+
+
+def test_student_ids_are_numbers(spark, tmp_path):
+    # made-up events
+    ids = {1: "7", 2: '"8"', 3: "true", 4: "null", 5: '"x"'}
+    rows = [(seq, "school-events", f'{{"event": {{"student": {{"id": {i}}}}}}}'.encode()) for seq, i in ids.items()]
+    spark.createDataFrame(rows, "seq long, topic string, value binary").write.parquet(f"{tmp_path}/raw_records.parquet")
+    found = {r.seq: r.student_id for r in ingest.school_event_fields(spark, str(tmp_path)).collect()}
+    assert found == {1: 7, 2: 8, 3: None, 4: None, 5: None}
