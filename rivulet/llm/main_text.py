@@ -19,11 +19,13 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Collection, Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
 from difflib import SequenceMatcher
 from functools import lru_cache
 from hashlib import blake2b
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
@@ -63,39 +65,56 @@ OUTSIDE = set("head nav footer aside form button menu dialog".split())
 MARKED = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
              "disqus footer form masthead menu nav navbar navigation newsletter notice popup promo related replies search share "
              "sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Those of them whose regions often hold article elements of their own.
+BESIDE = set("ad ads advert adverts advertisement comment comments disqus promo related replies sponsor sponsored".split())
+
+
+class _Element(NamedTuple):
+    """An open element: its innermost region that may be no part of the
+    article, its article element (0: none), and whether it is in a heading."""
+    name: str
+    region: int
+    article: int
+    heading: bool
 
 
 def tokens(html: str) -> tuple[list[str], list[str], list[int]]:
     """Block tags and text slots of a page, and for each slot its text and its
-    article element.  A slot is ``#article`` in an article element, ``#marked``
-    in a marked region, ``#link`` if all of it is linked, and else ``#text``.
+    article element.  A slot is ``#marked`` in a marked region, ``#article`` in
+    an article element, ``#link`` if all of it is linked, and else ``#text``.
+    So is a linked heading that no other text stands before.
     Article elements count from 1, and 0 is none; the number of a teaser, whose
-    heading is a link, is negative."""
+    heading is a link and which is not alone on its page, is negative.
+
+    A region whose mark a layout may carry as well, such as ``has-sidebar`` or
+    a form around the page, marks nothing if it holds the article and most of
+    the page's text."""
     keys: list[str] = []
     texts: list[str] = []
-    articles: list[int] = []
-    teasers: set[int] = set()
-    number = 0
-    stack: list[tuple[str, bool, int]] = []
+    slots: list[tuple[int, _Element, bool]] = []  # place in keys, element, whether not all is linked
+    # regions in page order, 0 being the page: the one around, what must be in
+    # it to lift its mark, and what is in it
+    around, needs, holds = [0], [0], [0]
+    root = _Element("", 0, 0, False)
+    stack = [root]
+    opened: Counter[str] = Counter()
+    skipped: Counter[str] | None = None  # elements open in an inline element that is left out
     held: list[str] = []
-    at, link, plain = 0, False, False
+    at, link, plain, number = 0, False, False, 0
 
     def flush() -> None:
         nonlocal plain
         text = " ".join("".join(held).split())
         held.clear()
         if text:
-            article = next((s[2] for s in reversed(stack) if s[2]), 0)
-            keys.append("#marked" if any(s[1] for s in stack) else "#article" if article else "#text" if plain else "#link")
+            slots.append((len(keys), stack[-1], plain))
+            keys.append("#text")
             texts.append(text)
-            articles.append(article)
-            if not plain and any(s[0] in HEADINGS for s in stack):
-                teasers.add(article)
         plain = False
 
     def add(piece: str) -> None:
         nonlocal plain
-        if piece:
+        if piece and skipped is None:
             held.append(unescape(piece) if "&" in piece else piece)
             plain = plain or not link and not piece.isspace()
 
@@ -106,42 +125,109 @@ def tokens(html: str) -> tuple[list[str], list[str], list[int]]:
         if name is None:
             continue
         name, close = name.lower(), bool(m["close"])
+        if skipped is not None:
+            if not close:
+                skipped[name] += name not in VOID
+                continue
+            inside = skipped[name] > 0
+            skipped[name] -= inside
+            if inside and skipped.total():
+                continue
+            skipped = None
+            if inside:
+                continue
+        top = stack[-1]
         if name in INLINE:
             if name == "a":
                 link = not close
             elif name == "br":
                 held.append(" ")
-            if not _hides(name, m["rest"], stack):
-                continue
+            if not close and name not in VOID and _mark(name, m["rest"], top.article > 0):
+                skipped, link = Counter([name]), False
+            continue
         flush()
         if close:
             keys.append(f"</{name}>")
-            for k in range(len(stack) - 1, -1, -1):
-                if stack[k][0] == name:
-                    del stack[k:]
+            while opened[name]:
+                opened[stack[-1].name] -= 1
+                if stack.pop().name == name:
                     break
-        else:
-            keys.append(f"<{name}>")
-            if name not in VOID:
-                if name == "p" and stack and stack[-1][0] == "p":
-                    stack.pop()
-                hides = _hides(name, m["rest"], stack)
-                number += name in ("article", "main")
-                stack.append((name, hides, number if name in ("article", "main") else 0))
+            continue
+        keys.append(f"<{name}>")
+        if name in VOID:
+            continue
+        if name == "p" == top.name:
+            opened["p"] -= 1
+            stack.pop()
+            top = stack[-1]
+        region, article = top.region, top.article
+        if name in ("article", "main", "h1"):
+            holds[region] = max(holds[region], 1 if name == "article" else 2)
+        need = _mark(name, m["rest"], article > 0)
+        if need:
+            around.append(region)
+            needs.append(need)
+            holds.append(0)
+            region = len(around) - 1
+        if name in ("article", "main"):
+            number += 1
+            article = number
+        stack.append(_Element(name, region, article, top.heading or name in HEADINGS))
+        opened[name] += 1
     add(html[at:])
     flush()
+
+    marked = _marked_regions(around, needs, holds, [(e.region, len(t)) for (_, e, free), t in zip(slots, texts, strict=True) if free])
+    teasers, begun = set(), False
+    for place, element, free in slots:
+        if marked[element.region]:
+            keys[place] = "#marked"
+        elif element.article:
+            keys[place] = "#article"
+            if element.heading and not free:
+                teasers.add(element.article)
+        elif not free and (begun or not element.heading):
+            keys[place] = "#link"
+        begun = begun or free and not marked[element.region]
+    articles = [e.article for _, e, _ in slots]
+    if len({a for a, (_, e, _) in zip(articles, slots, strict=True) if a and not marked[e.region]}) < 2:
+        teasers.clear()
     return keys, texts, [-a if a in teasers else a for a in articles]
 
 
-def _hides(name: str, rest: str, stack: list[tuple[str, bool, int]]) -> bool:
-    """Whether an element is no part of an article.  A header is, inside one.
+def _marked_regions(around: list[int], needs: list[int], holds: list[int], texts: list[tuple[int, int]]) -> list[bool]:
+    """Which regions are no part of the article, given region and length of
+    each text.  Regions come after those around them."""
+    last = range(len(around) - 1, 0, -1)
+    for r in last:
+        holds[around[r]] = max(holds[around[r]], holds[r])
+    firm = [False] * len(around)
+    for r in range(1, len(around)):
+        firm[r] = firm[around[r]] or holds[r] < needs[r]
+    sizes = [0] * len(around)
+    for r, n in texts:
+        sizes[r] += 0 if firm[r] else n
+    for r in last:
+        sizes[around[r]] += sizes[r]
+    marked = [False] * len(around)
+    for r in range(1, len(around)):
+        marked[r] = marked[around[r]] or firm[r] or 2 * sizes[r] <= sizes[0]
+    return marked
+
+
+def _mark(name: str, rest: str, inside: bool) -> int:
+    """Whether an element is no part of an article: 0 if it may be one, 1 or 2
+    if it is none unless it holds an article element or the page's main
+    heading, 3 if it is none at all.  A header is, ``inside`` an article.
     Ids of headings and sections are often made from their titles, so they say
     nothing about a heading, nor about a section inside an article."""
-    inside = any(s[2] for s in stack)
+    if name == "form":
+        return 1
     if name in OUTSIDE or name == "header" and not inside:
-        return True
+        return 3
+    need = 0
     if not rest or name in ("html", "body", "article", "main"):
-        return False
+        return need
     for kind, value in _MARKS.findall(rest):
         own_id = kind.lower() == "id"
         if own_id and (name in HEADINGS or name == "section" and inside):
@@ -150,8 +236,8 @@ def _hides(name: str, rest: str, stack: list[tuple[str, bool, int]]) -> bool:
         for mark in value.strip("\"'").lower().split():
             found = re.findall("[a-z]+", mark)
             if found and enough(w in MARKED for w in found):
-                return True
-    return False
+                need = max(need, 1 if BESIDE.isdisjoint(found) else 2)
+    return need
 
 
 @lru_cache(4096)
@@ -221,20 +307,29 @@ def free_slots(wrapper: str | None, keys: tuple[str, ...]) -> tuple[int | None,
     return tuple(None if k in ("#marked", "#link") else names[p] for p, k in zip(places, keys, strict=True) if k[0] == "#")
 
 
-def slot_texts(html: str, wrapper: str | None) -> tuple[int, set[tuple[int, int]]]:
-    """A number for all free text of a page, which copies share, and the pairs
-    of slot and text in it.  Text 0 stands for any."""
+def slot_texts(html: str, wrapper: str | None) -> tuple[int, int, set[tuple[int, int]]]:
+    """A number for all free text of a page, which copies share, one for its
+    title and main headings, which near copies share too, and the pairs of slot
+    and text in it.  Text 0 stands for any."""
     keys, texts, _ = tokens(html)
     free = [(slot, text) for slot, text in zip(free_slots(wrapper, tuple(keys)), texts, strict=True) if slot is not None]
-    return _number(*(t for _, t in free)), {(s, _number(t)) for s, t in free} | {(s, 0) for s, _ in free}
+    before = [keys[k - 1] if k else "" for k, key in enumerate(keys) if key[0] == "#"]
+    lower = html.lower()
+    start = lower.find("<title")
+    title = lower[start:lower.find("</title", start)] if start >= 0 else ""
+    return (_number(*(t for _, t in free)), _number(title, *(t for t, b in zip(texts, before, strict=True) if b == "<h1>")),
+            {(s, _number(t)) for s, t in free} | {(s, 0) for s, _ in free})
 
 
-def extract(html: str | None, wrapper: str | None, fixed: Collection[tuple[int, int]] = ()) -> str:
+def extract(html: str | None, wrapper: str | None, fixed: Mapping[tuple[int, int], bool] | None = None) -> str:
     """The article of a page, a line for each block, without the ``fixed``
-    pairs of slot and text."""
+    pairs of slot and text.  Those that are not sure stay if they outweigh the
+    rest of the page: it is a near copy of others then."""
     keys, texts, articles = tokens(html or "")
-    free = [(t, a) for t, a, slot in zip(texts, articles, free_slots(wrapper, tuple(keys)), strict=True)
-            if slot is not None and not (fixed and (slot, _number(t)) in fixed)]
+    slots = free_slots(wrapper, tuple(keys))
+    found = [(t, a, fixed.get((slot, _number(t))) if fixed else None) for t, a, slot in zip(texts, articles, slots, strict=True) if slot is not None]
+    unsure, rest = (sum(len(t) for t, _, sure in found if sure is kind) for kind in (False, None))
+    free = [(t, a) for t, a, sure in found if sure is None or sure is False and unsure > rest]
     sizes = {0: 0}
     for text, article in free:
         sizes[article] = sizes.get(article, 0) + len(text)
@@ -255,22 +350,25 @@ def _sent_if_small(table: DataFrame, size: Column) -> DataFrame:
 
 def fixed_texts(pages: DataFrame) -> DataFrame:
     """For each ``host`` the pairs of slot and text that belong to its template:
-    those on most of the distinct pages that have the slot.  ``pages`` has
+    those on most of the distinct pages that have the slot.  They are ``sure``
+    if the pages have different titles or main headings.  ``pages`` has
     ``host``, ``html`` and ``wrapper``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(host, slot, text, page) for host, html, wrapper in zip(*(c.to_pylist() for c in batch.columns), strict=True)
-                    for page, pairs in [slot_texts(html, wrapper)] for slot, text in pairs]
-            columns = zip(*rows, strict=True) if rows else [()] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.string()] + [pa.int64()] * 3, strict=True)],
-                                             ["host", "slot", "text", "page"])
-
-    counts = (pages.select("host", "html", "wrapper").mapInArrow(run, "host string, slot long, text long, page long")
-              .distinct().groupBy("host", "slot", "text").count().where(F.col("count") >= LEAST_PAGES).checkpoint())
+            rows = [(host, slot, text, page, head) for host, html, wrapper in zip(*(c.to_pylist() for c in batch.columns), strict=True)
+                    for page, head, pairs in [slot_texts(html, wrapper)] for slot, text in pairs]
+            columns = zip(*rows, strict=True) if rows else [()] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.string()] + [pa.int64()] * 4, strict=True)],
+                                             ["host", "slot", "text", "page", "head"])
+
+    counts = (pages.select("host", "html", "wrapper").mapInArrow(run, "host string, slot long, text long, page long, head long")
+              .groupBy("host", "slot", "text", "page").agg(F.min("head").alias("low"), F.max("head").alias("high"))
+              .groupBy("host", "slot", "text").agg(F.count("*").alias("count"), (F.min("low") < F.max("high")).alias("sure"))
+              .where(F.col("count") >= LEAST_PAGES).checkpoint())
     slots = counts.where("text = 0").select("host", "slot", F.col("count").alias("pages"))
     return (counts.where("text <> 0").join(slots, ["host", "slot"]).where("2 * count > pages")
-            .groupBy("host").agg(F.collect_list(F.struct("slot", "text")).alias("fixed")).checkpoint())
+            .groupBy("host").agg(F.collect_list(F.struct("slot", "text", "sure")).alias("fixed")).checkpoint())
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -290,13 +388,13 @@ def main_text(pages: DataFrame) -> DataFrame:
     wrappers = drawn.groupBy("host").applyInPandas(learn, "host string, wrapper string").checkpoint()
     wrappers = _sent_if_small(wrappers, F.length("host") + F.length("wrapper"))
     fixed = fixed_texts(pages.where("html is not null").join(wrappers, "host"))
-    fixed = _sent_if_small(fixed, F.length("host") + 16 * F.size("fixed"))
+    fixed = _sent_if_small(fixed, F.length("host") + 17 * F.size("fixed"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
             for html, wrapper, pairs in zip(*(batch.column(k).to_pylist() for k in (2, 3, 4)), strict=True):
-                texts.append(extract(html, wrapper, {(p["slot"], p["text"]) for p in pairs or ()}))
+                texts.append(extract(html, wrapper, {(p["slot"], p["text"]): p["sure"] for p in pairs or ()}))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()),
                                               pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
 

@@ -134,6 +134,33 @@ def test_rare_template_text_goes(spark):
     assert texts_of(spark, pages) == {i: f"Head {i}\nStory {i}" for i in range(400)}
 
 
+def test_near_copies_of_a_page_are_no_template(spark):
+    shared = "<h1>Copied</h1>" + "".join(f"<p>Paragraph {k} of the same story</p>" for k in range(4))
+    texts = texts_of(spark, [f"<title>Copied</title>{shared}<p>Edited {i} times</p>" for i in range(6)])
+    lines = ["Copied", *(f"Paragraph {k} of the same story" for k in range(4))]
+    assert texts == {i: "\n".join([*lines, f"Edited {i} times"]) for i in range(6)}
+
+
+@pytest.mark.parametrize("wrapper", ["<div class='container has-sidebar'>{}</div>", "<form action=/ id=form1>{}</form>",
+                                     "<form><div class=with-menu><div class=no-comments>{}</div></div></form>"])
+@pytest.mark.parametrize("article", ["<article><h1>Head</h1><p>The story</p></article>", "<div><h1>Head</h1><p>The story</p></div>"])
+def test_marks_around_the_whole_page_hide_nothing(wrapper, article):
+    beside = ("<div class=sidebar><p>Short</p></div><div id=comments><article>A comment that is longer than the story itself</article></div>"
+              "<form>Send</form>")
+    assert main_text.extract(wrapper.format(article + beside), None) == "Head\nThe story"
+
+
+def test_linked_headings_of_an_article_stay():
+    assert main_text.extract("<div><h2><a href=/me>Head</a></h2><p>Story</p><h3><a href=/x>Other</a></h3></div>", None) == "Head\nStory"
+    outside = "<div><p>Text outside that is longer than the article</p></div>"
+    assert "Head\nStory" in main_text.extract(f"<article><h2><a href=/me>Head</a></h2><p>Story</p></article>{outside}", None)
+
+
+def test_text_after_a_hidden_inline_element_stays_in_its_block():
+    assert main_text.extract("<p>One <span class=ad>buy <span>now</span> here</span>two</p><p>Three<span class=ad>buy</p><p>Four</p>",
+                             None) == "One two\nThree\nFour"
+
+
 def test_ids_made_from_titles_hide_nothing():
     body = ("<h2 id='related-work'>Related work</h2><section id=search-algorithms><p>Trees</p></section>"
             "<div class='form-validation wide'><p>Checks</p></div>")
@@ -150,7 +177,7 @@ def test_wrapper_has_repeated_groups_and_optional_parts():
     assert json.loads(json.dumps(wrapper)) == wrapper
 
 
-@pytest.mark.parametrize("broken", ["<a", "<script", "<!", "<p title=\"", "<a href='x", "</", "<svg>"])
+@pytest.mark.parametrize("broken", ["<a", "<script", "<!", "<p title=\"", "<a href='x", "</", "<svg>", "<div>x", "<div class=menu>x", "<div></p>", "<title>"])
 def test_broken_markup_takes_no_longer_than_other_markup(broken):
     began = time.monotonic()
     keys, texts, _ = main_text.tokens("<p>Before</p>" + broken * (1_000_000 // len(broken)))
