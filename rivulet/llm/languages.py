@@ -67,7 +67,8 @@ class Profiles:
         """The language, how far ahead of the next it is (0 to 1), and how far
         out of place the n-grams are on average (0 to 1)."""
         grams, counts = gram_counts(text or "")
-        if not len(grams) or grams[-1] == 0 or not self.languages:
+        singles = grams[:np.searchsorted(grams, 1 << 21)]
+        if not self.languages or not any(unicodedata.category(chr(c))[0] == "L" for c in singles):
             return UNDETERMINED, 0.0, 1.0
         top = grams[np.lexsort((grams, -counts))[:RANKS]]
         place = np.minimum(np.searchsorted(self.grams, top), len(self.grams) - 1)

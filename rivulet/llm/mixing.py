@@ -63,10 +63,11 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-        quality: Column | None = None) -> DataFrame:
-    """All rows of ``docs`` with a struct ``mix``: ``size`` (words),
+        quality: Column | None = None, into: str = "mix") -> DataFrame:
+    """All rows of ``docs`` with a struct ``into``: ``size`` (words),
     ``source_size``, ``target``, ``copies`` (times that the mix has the
-    document) and ``taken`` (``copies * size``).
+    document) and ``taken`` (``copies * size``).  A column of that name is
+    replaced.
 
     A null source is a source of its own and comes last.  Null and empty texts
     have size 0.  ``quality`` must be above 0; null counts as 1.  Equal rows
@@ -112,7 +113,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     mine = F.col("_mix.epochs") + F.when((F.col("_mix.epochs") < MOST_EPOCHS) & (F.col("_mix_place") <= F.col("_mix.end")), 1).otherwise(0)
     return (docs.withColumns({"_mix_size": size, "_mix_place": place})
             .join(F.broadcast(plan) if few else plan, source.eqNullSafe(F.col("_mix_source")), "left")
-            .withColumn("mix", F.struct(F.col("_mix_size").alias("size"), F.col("_mix.source_size").alias("source_size"),
+            .withColumn(into, F.struct(F.col("_mix_size").alias("size"), F.col("_mix.source_size").alias("source_size"),
                                         F.col("_mix.target").alias("target"), mine.cast("int").alias("copies"),
                                         (mine * F.col("_mix_size")).cast("long").alias("taken")))
             .drop("_mix_size", "_mix_place", "_mix_source", "_mix"))

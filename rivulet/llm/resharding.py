@@ -94,27 +94,33 @@ def assign_blocks(blocks: list[tuple[int, int, int]], shards: int) -> list[tuple
 def reshard(docs: DataFrame, old_shard: Column, shards: int = NEW_SHARDS, id_col: str = "doc_id",
             text_col: str = "text") -> DataFrame:
     """``docs`` with ``old_shard`` and ``shard`` (from 0), the new shards being
-    near to equal in bytes.
+    near to equal in bytes.  Columns that have these names are replaced.
 
-    Texts move in blocks, so equal texts in one old shard stay together; a
-    block that outweighs half a new shard is spread by row instead.  A null
-    text counts as empty.  ``old_shard`` must be a number of a bounded range:
-    the driver gets ``2 * BLOCKS`` byte counts for each old shard at most.
+    Texts move in blocks, so equal texts in one old shard stay together.  A
+    block that outweighs half a new shard is parted into smaller ones; only if
+    the copies of one text do so alone are they spread by row.  A null text
+    counts as empty.  ``old_shard`` must be a number of a bounded range: the
+    driver gets ``3 * BLOCKS`` byte counts for each old shard at most.
     """
-    text = F.col(f"`{text_col}`")
-    own = F.pmod(F.xxhash64(F.coalesce(text, F.lit(""))), F.lit(BLOCKS)).cast("int")
-    rows = docs.withColumns({"old_shard": old_shard.cast("int"), "_block": own})
+    text, row_id = F.col(f"`{text_col}`"), F.col(f"`{id_col}`")
+
+    def block(*of: Column) -> Column:
+        return F.pmod(F.xxhash64(*of), F.lit(BLOCKS)).cast("int")
+
+    content = F.coalesce(text, F.lit(""))
+    rows = docs.withColumns({"old_shard": old_shard.cast("int"), "_block": block(content)})
 
     def counted(rows: DataFrame) -> list[tuple[int, int, int]]:
         return [tuple(r) for r in rows.groupBy("old_shard", "_block").agg(F.sum(text_bytes(text))).collect()]
 
     blocks = counted(rows)
     half = sum(b[2] for b in blocks) / shards / 2
-    heavy = [b[0] * BLOCKS + b[1] for b in blocks if b[2] > half and b[2] > 64 * OVERHEAD]
-    if heavy:
-        by_row = BLOCKS + F.pmod(F.xxhash64(F.col(f"`{id_col}`"), F.lit(1)), F.lit(BLOCKS)).cast("int")
-        is_heavy = (F.col("old_shard") * BLOCKS + F.col("_block")).isin(heavy)
-        rows = rows.withColumn("_block", F.when(is_heavy, by_row).otherwise(F.col("_block")))
+    for level, parts in enumerate((block(content, F.lit(2)), block(row_id, F.lit(1))), 1):
+        heavy = [b[0] * 3 * BLOCKS + b[1] for b in blocks if b[2] > half and b[2] > 64 * OVERHEAD]
+        if not heavy:
+            break
+        is_heavy = (F.col("old_shard") * 3 * BLOCKS + F.col("_block")).isin(heavy)
+        rows = rows.withColumn("_block", F.when(is_heavy, level * BLOCKS + parts).otherwise(F.col("_block")))
         blocks = counted(rows)
     plan = pa.Table.from_pydict(dict(zip(("old_shard", "_block", "shard"),
                                          map(list, zip(*assign_blocks(blocks, shards), strict=True)), strict=False))

@@ -117,10 +117,11 @@ def test_languages_of_texts_not_learned_from(spark):
     rng = random.Random(7)
     letters = {"aa": "abcde", "bb": "defgh", "cc": "éñüab"}
     rows = [(i, words(rng, 30, letters[lang]), lang) for i, lang in enumerate([*letters] * 40)]
-    docs = spark.createDataFrame([*rows, (900, None, "aa"), (901, "12 !?", None)], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([*rows, (900, None, "aa"), (901, "12 !?", None), (902, "\u2764\ufe0f", None)],
+                                 "doc_id long, text string, lang string")
     found = {r.doc_id: r for r in languages.languages(docs, languages.fit(docs.where("doc_id % 3 <> 0 or doc_id < 60"))).collect()}
     assert all(found[i].lang_pred == lang for i, _, lang in rows)
-    assert found[900].lang_pred == found[901].lang_pred == "und"
+    assert found[900].lang_pred == found[901].lang_pred == found[902].lang_pred == "und"
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
@@ -160,6 +161,26 @@ def test_shards_are_equal_and_keep_equal_texts_together(spark):
     assert all(len(p) == 1 for p in place.values())
 
 
+def test_only_the_copies_of_a_heavy_text_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(resharding, "BLOCKS", 64)
+    rng = random.Random(13)
+    texts = [(i, words(rng, 30)) for i in range(2000)]
+    texts += [(5000 + i, texts[i % 1000][1]) for i in range(1000)] + [(9000 + i, "heavy " * 30) for i in range(400)]
+    place = {}
+    for r in resharding.reshard(frame(spark, texts), mixing.F.lit(0), 10).collect():
+        place.setdefault(r.text, set()).add(r.shard)
+    assert len(place.pop("heavy " * 30)) > 1
+    assert all(len(p) == 1 for p in place.values())
+
+
+def test_columns_with_clashing_names(spark):
+    F = mixing.F
+    docs = frame(spark, [(i, "a b c") for i in range(20)]).withColumns({"mix": F.lit(1), "shard": F.lit("x"), "old_shard": F.lit("y")})
+    rows = mixing.mix(docs, into="own").collect()
+    assert all(r.mix == 1 and r.own.size == 3 for r in rows) and len(rows) == 20
+    assert {r.old_shard for r in resharding.reshard(docs, F.lit(3), 4).collect()} == {3}
+
+
 def test_a_move_to_fewer_shards_keeps_each_document_once(spark):
     rng = random.Random(12)
     folder = f"{checkpoint_root(spark)}/shards-{uuid.uuid4().hex}"
