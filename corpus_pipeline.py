@@ -53,8 +53,8 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    mixed = mixing.mix(docs)
-    return (mixed.where("mix.copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("mix.copies"))))
+    mixed = mixing.mix(docs, into="_mixed")
+    return (mixed.where("_mixed.copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_mixed.copies"))))
             .select(docs.columns))
 
 
