@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.columns import decode_utf8, parse_utc, round_half_even_2, utc_date_of_ts
+from rivulet.session import run_folder
+from rivulet.sources.outputs import write_outputs
 from rivulet.sources.payloads import (JSON_TOPICS, field, header_int, is_object,
                                       json_failure_reason, topic_records, with_json)
 from rivulet.sources.protobuf import decode_trade
@@ -42,9 +44,9 @@ def dead_letters(df: DataFrame, value: str = "value") -> DataFrame:
 
 
 def raw_json_dead_letter(spark: SparkSession, base: str) -> DataFrame:
-    """Dead-letter rows of the JSON topics (null values are deletion markers, not errors)."""
+    """Dead-letter rows of the JSON topics, written with their bytes and headers (null values are deletion markers, not errors)."""
     raw = records(read_table(spark, base, "raw_records").where(F.col("topic").isin(*JSON_TOPICS)))
-    return dead_letters(raw).select("seq", "topic", "reason")
+    return write_outputs(dead_letters(raw), run_folder(spark, "dead_letters"), "reason").select("seq", "topic", "reason")
 
 
 def observe_records(df: DataFrame, name: str = "raw_records_by_topic") -> DataFrame:
@@ -150,7 +152,7 @@ def activity_pull_lookup(spark: SparkSession, base: str) -> DataFrame:
 
 def beer_sales_currency_routing(spark: SparkSession, base: str) -> DataFrame:
     """Non-dollar sales converted to dollars (rounded half-even to cents)
-    and routed international; dollar sales routed domestic."""
+    and written to the international output; dollar sales to the domestic one."""
     r = with_json(topic_records(spark, base, "beer-purchases"))
     cur = field("doc", "$.currency", "string")
     total = field("doc", "$.totalSale", "double")
@@ -161,11 +163,12 @@ def beer_sales_currency_routing(spark: SparkSession, base: str) -> DataFrame:
         field("doc", "$.beerType", "string").alias("beer_type"), rate.alias("rate"))
     d = d.where(F.col("cur").isin(*BEER_CURRENCIES))
     domestic = F.col("cur") == F.lit("DOLLAR")
-    return d.select("seq",
-                    F.when(domestic, F.col("total"))
-                     .otherwise(round_half_even_2(F.col("total") / F.col("rate"))).alias("total_sale"),
-                    "number_cases", "beer_type", F.lit("DOLLAR").alias("currency"),
-                    F.when(domestic, F.lit("domestic")).otherwise(F.lit("international")).alias("route"))
+    sales = d.select("seq",
+                     F.when(domestic, F.col("total"))
+                      .otherwise(round_half_even_2(F.col("total") / F.col("rate"))).alias("total_sale"),
+                     "number_cases", "beer_type", F.lit("DOLLAR").alias("currency"),
+                     F.when(domestic, F.lit("domestic")).otherwise(F.lit("international")).alias("route"))
+    return write_outputs(sales, run_folder(spark, "beer_sales"), "route")
 
 
 def fx_payment_conversion(spark: SparkSession, base: str) -> DataFrame:
@@ -202,8 +205,9 @@ def _first_member(doc: str, names: list[str]) -> Column:
 
 
 def user_event_dispatch(spark: SparkSession, base: str) -> DataFrame:
-    """User events split by union member: purchase, login or search."""
-    return user_events(topic_records(spark, base, "user-events"))
+    """User events, written to an output for each union member: purchase,
+    login or search.  Events with no member are quarantined."""
+    return write_outputs(user_events(topic_records(spark, base, "user-events")), run_folder(spark, "user_events"), "event_type")
 
 
 def user_events(raw: DataFrame) -> DataFrame:
@@ -229,7 +233,8 @@ def user_events(raw: DataFrame) -> DataFrame:
 
 
 def transport_event_dispatch(spark: SparkSession, base: str) -> DataFrame:
-    """Transport events split into truck, plane and delivery with one shape."""
+    """Transport events in one shape, written to an output each for truck,
+    plane and delivery.  Events with no member are quarantined."""
     r = with_json(topic_records(spark, base, "transport-events")).where("doc_is_object")
     d = r.withColumn("_m", _first_member("doc", ["truck", "plane", "delivery"]))
     location = {"truck": "warehouse_id", "plane": "airport_code", "delivery": "customer_id"}
@@ -241,11 +246,12 @@ def transport_event_dispatch(spark: SparkSession, base: str) -> DataFrame:
             expr = F.when(F.col("_m") == m, v) if expr is None else expr.when(F.col("_m") == m, v)
         return expr
 
-    return d.select("seq", F.col("_m").alias("event_type"),
-                    member_field(lambda m: "id", "string").alias("vehicle_id"),
-                    member_field(lambda m: "package_id", "string").alias("package_id"),
-                    member_field(lambda m: location[m], "string").alias("location"),
-                    member_field(lambda m: "time", "bigint").alias("event_ms"))
+    events = d.select("seq", F.col("_m").alias("event_type"),
+                      member_field(lambda m: "id", "string").alias("vehicle_id"),
+                      member_field(lambda m: "package_id", "string").alias("package_id"),
+                      member_field(lambda m: location[m], "string").alias("location"),
+                      member_field(lambda m: "time", "bigint").alias("event_ms"))
+    return write_outputs(events, run_folder(spark, "transport_events"), "event_type")
 
 
 # Required fields (no default) per hero schema version.

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.session import run_folder
+from rivulet.sources.outputs import write_outputs
 from rivulet.sources.tables import read_table, records
 
 # Decision rules: (highest debt ratio, rating that must be exceeded).
@@ -47,12 +49,15 @@ def decide(df: DataFrame, rule: tuple[float, int] = TOPOLOGY_RULE) -> DataFrame:
 
 
 def loan_application_decisions(spark: SparkSession, base: str) -> DataFrame:
-    return decide(applications(spark, base)).select("seq", "customer_id", "ratio", "approved", "route")
+    """Each application written, with its decision, to the accepted or rejected output."""
+    written = write_outputs(decide(applications(spark, base)), run_folder(spark, "loan_decisions"), "route")
+    return written.select("seq", "customer_id", "ratio", "approved", "route")
 
 
 def loan_listener_decisions(spark: SparkSession, base: str) -> DataFrame:
-    return decide(applications(spark, base), LISTENER_RULE).select(
-        "seq", "customer_id", "ratio", "approved", "route")
+    """The same by the stricter rule of the listener."""
+    written = write_outputs(decide(applications(spark, base), LISTENER_RULE), run_folder(spark, "loan_listener"), "route")
+    return written.select("seq", "customer_id", "ratio", "approved", "route")
 
 
 def review_draw(seq: str = "seq") -> Column:
@@ -62,7 +67,9 @@ def review_draw(seq: str = "seq") -> Column:
 
 
 def loan_qa_sample(spark: SparkSession, base: str) -> DataFrame:
-    a = applications(spark, base).select("seq")
+    """Which applications are reviewed; those are written to the review output."""
+    a = applications(spark, base)
+    write_outputs(a.where(review_draw() > REVIEW_ABOVE), run_folder(spark, "loan_review"))
     return a.select("seq", (review_draw() > REVIEW_ABOVE).alias("qa_review"))
 
 

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.columns import epoch_ms, utc_date_of_ts
 from rivulet.functions.layout import key_partition, reserved_partition
+from rivulet.operators.joins import interval_join
 from rivulet.operators.lookback import trailing_frames, with_position
 from rivulet.operators.scans import BLOCK_SPAN, Neighbor, Running, cut_lineage, ordered_scan
 from rivulet.operators.sizing import broadcast_if_small
+from rivulet.session import run_folder
+from rivulet.sources.outputs import write_outputs
 from rivulet.sources.tables import latest_per_key, read_table, records
 
 def shares_or_zero():
@@ -48,6 +51,26 @@ def daily_symbol_summary(spark: SparkSession, base: str) -> DataFrame:
                          "trade_count", "shares", "dollar_volume"))
 
 
+def cross_trade_surveillance(spark: SparkSession, base: str, within_ms: int = 30_000) -> DataFrame:
+    """Purchases and sales of one symbol by one broker within ``within_ms`` of
+    each other, with the number of all their trades in it.
+
+    Trades get a new key, broker and symbol.  They are written once under it;
+    the count combines before its shuffle, and the join parts a busy broker's
+    trades by time.
+    """
+    t = trades(spark, base, "seq", "ts", "trade_id", "symbol", "number_shares", "is_purchase", "broker")
+    once = latest_per_key(t.withColumn("_first", -F.col("seq")), ["trade_id"], "_first").where("broker is not null")
+    keyed = cut_lineage(once.select("seq", "is_purchase", shares_or_zero().alias("shares"), epoch_ms("ts").alias("ms"),
+                                    F.struct("broker", "symbol").alias("group")))
+    buys, sells = (keyed.where(side).select(*[F.col(c).alias(f"{name}_{c}") for c in ("seq", "shares", "ms", "group")])
+                   for name, side in (("buy", F.col("is_purchase")), ("sell", ~F.col("is_purchase"))))
+    counts = keyed.groupBy(F.col("group").alias("buy_group")).agg(F.count(F.lit(1)).alias("group_trades"))
+    return (interval_join(buys, sells, "buy_group", "sell_group", "buy_ms", "sell_ms", within_ms).join(counts, "buy_group")
+            .select("buy_seq", "sell_seq", "buy_group.broker", "buy_group.symbol", (F.col("sell_ms") - F.col("buy_ms")).alias("gap_ms"),
+                    F.least("buy_shares", "sell_shares").alias("crossed_shares"), "group_trades"))
+
+
 def stock_transaction_totals(spark: SparkSession, base: str) -> DataFrame:
     """Bought and sold share and dollar volume per symbol, with price range."""
     return stock_totals(records(trades(spark, base, "seq", "symbol", "share_price",
@@ -106,7 +129,8 @@ def trade_reserved_partition_layout(spark: SparkSession, base: str,
     """Place trades into ``partitions`` outputs, partition 0 reserved for CUSTOM."""
     t = records(trades(spark, base, "seq", "key"))
     placed = t.withColumn("out_partition", reserved_partition("key", partitions))
-    return placed.where(F.col("out_partition").isNotNull()).select("seq", "key", "out_partition")
+    return write_outputs(placed.where(F.col("out_partition").isNotNull()).select("seq", "key", "out_partition"),
+                         run_folder(spark, "reserved_layout"), "out_partition")
 
 
 def unplaced_trades(spark: SparkSession, base: str) -> DataFrame:

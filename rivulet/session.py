@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def build_session(app_name: str = "rivulet", master: str | None = None,
@@ -58,14 +58,14 @@ def ship_library(spark: SparkSession) -> None:
     of a stateful processor uses.  Where the package is installed on every
     machine this is harmless.
 
-    Rows may hold whole documents, so Arrow batches are kept to 1,000 rows
-    unless the cluster's configuration states a number.
+    Rows may hold whole documents, so Arrow batches are kept to about 2 MB
+    unless the cluster's configuration states a size.
     """
     sc = spark.sparkContext
     if getattr(sc, "_rivulet_shipped", False):
         return
-    if not sc.getConf().contains(_BATCH_ROWS):
-        spark.conf.set(_BATCH_ROWS, "1000")
+    if not sc.getConf().contains(_BATCH_BYTES):
+        spark.conf.set(_BATCH_BYTES, "2m")
     # an object that repeats a key is complete JSON; its last member counts
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     package = os.path.dirname(os.path.abspath(__file__))

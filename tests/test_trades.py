@@ -7,7 +7,8 @@ from tests.compare import assert_matches_sql, rows_of
 
 SQL_CHECKED = ["daily_symbol_summary", "stock_transaction_totals", "trade_sale_totals",
                "trade_name_prefix_counts", "trade_retry_dedup", "trade_event_time_repair",
-               "segment_share_volume", "trade_moving_average_differential"]
+               "segment_share_volume", "trade_moving_average_differential",
+               "cross_trade_surveillance"]
 
 
 @pytest.mark.parametrize("name", SQL_CHECKED)
