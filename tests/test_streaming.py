@@ -156,6 +156,22 @@ def test_promotion_stream_join_matches_batch(spark, odd, work):
     assert_same_rows(rows_of(got), rows_of(want))
 
 
+def test_promotion_stream_compares_only_records_near_in_time(spark, work):
+    """A busy customer's orders and purchases do not share one join key."""
+    # made-up log: one customer orders and buys every ten minutes for a day
+    hours = [dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=10 * k) for k in range(144)]
+    for name in ("coffee_orders", "purchases"):
+        schema = pq.read_schema(f"{os.environ['TEST_DATA_DIR']}/odd/{name}.parquet")
+        rows = [{f.name: None for f in schema} | {"seq": k, "ts": ts, "customer_id": "c1"} for k, ts in enumerate(hours)]
+        os.makedirs(f"{work}/in/{name}")
+        pq.write_table(pa.Table.from_pylist(rows, schema=schema), f"{work}/in/{name}/part-000.parquet")
+    out = jobs.promotion_stream(spark, f"{work}/in", f"{work}/job", delay="3650 days")
+    assert spark.read.parquet(out).count() == sum(abs(a - b) <= 3 for a in range(144) for b in range(144))
+    for side in ("left", "right"):
+        state = spark.read.format("statestore").option("joinSide", side).load(f"{work}/job/checkpoint")
+        assert state.groupBy("key").count().agg({"count": "max"}).first()[0] <= 9
+
+
 def test_view_counts_stream_matches_batch_and_restarts(spark, odd, work):
     src = f"{work}/in"
     split_table(odd, "page_views", src, 4, first=2)
