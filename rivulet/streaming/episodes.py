@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from rivulet.streaming.arrivals import ArrivalLog
+from rivulet.streaming.arrivals import ArrivalLog, gathered
 from rivulet.streaming.replay import ReplayedLog
 
 EPISODE_SCHEMA = ("key string, start_seq bigint, reading_count int, reason string, "
@@ -65,9 +65,9 @@ class EpisodeProcessor(StatefulProcessor):
         return found
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        for batch in rows:
+        for batch in self.log.in_order(gathered(rows, ["seq", "reading", "ts_ms"])):
             # a low reading before the new ones parts them from earlier runs
-            stretch = self.log.merge(batch, self._low, 1) if len(batch) else None
+            stretch = self.log.merge(batch, self._low, 1)
             if stretch is None:
                 continue
             # the stretch may begin inside a run; that run ends before the new readings
