@@ -14,6 +14,7 @@ longer hold are emitted as ``removed``.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 import pandas as pd
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -130,8 +131,7 @@ class EpisodeAlertProcessor(StatefulProcessor):
         self.log = ReplayedLog(handle, {"key": "string", "ts_ms": "bigint", "reading": "double"}, self.rule, TimedEpisodes.START)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        out = list(self.log.add(pd.concat(list(rows))))
-        if out:
+        for out in batched(self.log.add(gathered(rows, self.log.names)), 1000):
             yield pd.DataFrame(out, columns=_COLUMNS)
 
     def close(self) -> None:
